@@ -9,6 +9,8 @@ folder (``spark.checkpoint.dir``), in a subfolder named after the job.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import cleaning, enrich
@@ -33,13 +35,22 @@ from hirelens.session import checkpoint_dir
 from hirelens.sources import ingest
 from hirelens.sources.sinks import read_dataset, write_dataset
 from hirelens.sources.tables import load_tables
+from hirelens.streaming import alerts, candidate_feed, feeds, stage_feed
 
 RAW_TABLES = ["hiring_firms", "vacancies", "candidates", "stage_events", "channel_costs",
               "candidate_updates", "placement_scores"]
 
 
-def _out(spark: SparkSession, job: str, output: str | None) -> str:
-    return output.rstrip("/") if output else f"{checkpoint_dir(spark)}/hirelens/{job}"
+def _out(spark: SparkSession, job: str, output: str | None, location: str = "") -> str:
+    """``output`` if given, else a folder for this job and input below the shared checkpoint folder.
+
+    The folder is fixed for a given job and input, so a rerun of a streaming
+    job resumes from its checkpoint instead of starting over.
+    """
+    if output:
+        return output.rstrip("/")
+    tag = hashlib.sha1(location.encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark)}/hirelens/{job}/{tag}"
 
 
 def _t(spark, location):
@@ -87,7 +98,7 @@ def cleaning_audit(spark: SparkSession, location: str) -> DataFrame:
 
 def clean_candidates(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Clean the candidates, persist the six-column cleaned table and its audit, return the cleaned rows."""
-    base = _out(spark, "clean_candidates", output)
+    base = _out(spark, "clean_candidates", output, location)
     raw = _t(spark, location).candidates
     cleaned = cleaning.clean_candidates(raw)
     write_dataset(cleaned.select(*[c for c in raw.columns]), f"{base}/candidates_clean")
@@ -121,13 +132,13 @@ def constraint_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ingest_hiring_tables(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    return ingest.ingest_hiring_tables(spark, location, _out(spark, "ingest_hiring_tables", output))
+    return ingest.ingest_hiring_tables(spark, location, _out(spark, "ingest_hiring_tables", output, location))
 
 
 def candidate_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Merge the change feed into the candidates and write the merged table; return it as stored."""
     t = _t(spark, location)
-    path = f"{_out(spark, 'candidate_upsert', output)}/candidates"
+    path = f"{_out(spark, 'candidate_upsert', output, location)}/candidates"
     write_dataset(changes.apply_changes(t.candidates, t.candidate_updates), path)
     return read_dataset(spark, path)
 
@@ -324,12 +335,12 @@ def mart_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 
 def export_bi_marts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    return dashboard.export_marts(_t(spark, location), _out(spark, "export_bi_marts", output))
+    return dashboard.export_marts(_t(spark, location), _out(spark, "export_bi_marts", output, location))
 
 
 def dashboard_datasets(spark: SparkSession, location: str, output: str | None = None,
                        overrides: dict | None = None, fallback: int = 30) -> DataFrame:
-    return dashboard.refresh_dashboard(_t(spark, location), _out(spark, "dashboard_datasets", output),
+    return dashboard.refresh_dashboard(_t(spark, location), _out(spark, "dashboard_datasets", output, location),
                                        overrides, fallback)
 
 
@@ -376,7 +387,7 @@ def score_candidates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def placement_model_training(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    return model.placement_model_training(_t(spark, location), _out(spark, "placement_model_training", output))
+    return model.placement_model_training(_t(spark, location), _out(spark, "placement_model_training", output, location))
 
 
 def pr_curve(spark: SparkSession, location: str) -> DataFrame:
@@ -405,3 +416,31 @@ def confusion_matrix(spark: SparkSession, location: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, location: str) -> DataFrame:
     return evaluation.classification_report(_t(spark, location))
+
+
+# Streaming
+
+def stage_event_stream_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Stream the stage-event files of ``location`` into an append-only table of distinct events."""
+    events = feeds.stage_event_stream(spark, location, glob="stage_events.parquet")
+    return stage_feed.stage_event_stream_load(spark, events, _out(spark, "stage_event_stream_load", output, location))
+
+
+def weekly_funnel_stream(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Stream the stage-event files of ``location`` into weekly stage counts."""
+    events = feeds.stage_event_stream(spark, location, glob="stage_events.parquet")
+    return stage_feed.weekly_funnel_stream(spark, events, _out(spark, "weekly_funnel_stream", output, location))
+
+
+def slow_role_alerts(spark: SparkSession, location: str, output: str | None = None, days: int = 60) -> DataFrame:
+    """Stream the stage-event files of ``location`` and raise slow-vacancy alerts."""
+    events = feeds.stage_event_stream(spark, location, glob="stage_events.parquet")
+    return alerts.slow_role_alerts(spark, events, _t(spark, location).vacancies,
+                                   _out(spark, "slow_role_alerts", output, location), days)
+
+
+def candidate_upsert_stream(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Stream the candidate change files of ``location`` onto the candidate table."""
+    changes = feeds.candidate_update_stream(spark, location, glob="candidate_updates.parquet")
+    return candidate_feed.candidate_upsert_stream(spark, _t(spark, location).candidates, changes,
+                                                  _out(spark, "candidate_upsert_stream", output, location))
