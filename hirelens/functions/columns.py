@@ -66,8 +66,15 @@ def ratio_round(num: Column | str, den: Column | str, scale: int = 1, digits: in
 
     Integer arithmetic only, so the result is exact for whole-number inputs
     and agrees with any engine that rounds the same way. NULL when ``den`` is
-    0 or NULL.
+    0 or NULL. Given as text, ``num`` and ``den`` are SQL expressions (a
+    column name is one), and the whole formula becomes a single expression.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        n, d = f"CAST(({num}) AS BIGINT)", f"CAST(({den}) AS BIGINT)"
+        k = 2 * scale * 10 ** digits
+        q = f"((abs({n}) * {k} + abs({d})) div nullif(2 * abs({d}), 0))"
+        sign = f"CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END"
+        return F.expr(f"CAST({sign} * {q} AS DOUBLE) / {10 ** digits}")
     n = _col(num).cast("long")
     d = F.nullif(_col(den).cast("long"), F.lit(0))
     factor = 10 ** digits

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.columns import canonical_channel
-from hirelens.operators.joins import broadcast_if_small
 from hirelens.schemas import CANDIDATE_COLUMNS
 
 # Columns that make two candidate records copies of each other.
@@ -45,7 +44,7 @@ def impute_group_median(df: DataFrame, column: str, by: str, flag: str, fallback
     """
     per_group = df.where(F.col(by).isNotNull()).groupBy(by).agg(F.median(column).alias("_group_median"))
     overall = df.agg(F.median(column).alias("_overall_median"))
-    out = (df.join(broadcast_if_small(per_group), by, "left").crossJoin(overall)
+    out = (df.join(per_group, by, "left").crossJoin(overall)
            .withColumn(flag, F.col(column).isNull()))
     fill = F.when(F.col(by).isNull(), F.col("_overall_median")).otherwise(F.col("_group_median"))
     if fallback == "all":

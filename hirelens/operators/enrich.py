@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.events import distinct_events
-from hirelens.operators.joins import broadcast_if_small, firm_vacancies
+from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.schemas import EVENT_COLUMNS
 from hirelens.sources.tables import HiringTables
 
@@ -21,8 +21,7 @@ def enrich_stage_events(t: HiringTables) -> DataFrame:
     """
     ev = distinct_events(t.stage_events).select(*EVENT_COLUMNS)
     cand = t.candidates.select("candidate_id", "source_channel")
-    roles = broadcast_if_small(firm_vacancies(t.vacancies, t.hiring_firms,
-                                              ["role_id", "role_title", "date_opened", "industry"]))
+    roles = vacancy_dimension(t.vacancies, t.hiring_firms, ["role_id", "role_title", "date_opened", "industry"])
     return (ev.join(cand, "candidate_id", "left").join(roles, "role_id", "left")
             .select(*EVENT_COLUMNS, "source_channel", "role_title", "date_opened", "industry"))
 
@@ -39,7 +38,8 @@ def first_assignment(t: HiringTables) -> DataFrame:
              .select("candidate_id", "f.role_id", "f.recruiter"))
     vac = t.vacancies.select("role_id", "client_id", "salary_band_min", "salary_band_max")
     firms = t.hiring_firms.select("client_id", "industry")
-    roles = broadcast_if_small(vac.join(broadcast_if_small(firms), "client_id", "left").drop("client_id"))
+    roles = broadcast_if_small(vac.join(broadcast_if_small(firms), "client_id", "left").drop("client_id"),
+                               sized_by=t.vacancies)
     return first.join(roles, "role_id", "left").select(
         "candidate_id", "role_id", "recruiter", "salary_band_min", "salary_band_max", "industry")
 
@@ -75,7 +75,9 @@ def open_roles_per_candidate(t: HiringTables) -> DataFrame:
     vac = t.vacancies.select("role_id", "date_opened", "date_closed").crossJoin(bounds)
     per_day = open_roles_per_day(vac, F.col("lo"), F.col("hi"))
     cand = t.candidates.select("candidate_id", F.col("date_sourced").alias("day"))
-    out = cand.join(broadcast_if_small(per_day), "day", "left")
+    # One row per calendar day of the sourcing span: bounded by the calendar,
+    # not by the data, so it is always broadcast.
+    out = cand.join(F.broadcast(per_day), "day", "left")
     return out.select("candidate_id",
                       F.coalesce("n_open_roles", F.lit(0)).cast("long").alias("n_open_roles"),
                       "latest_opened_role_id")

@@ -28,7 +28,7 @@ def count_name(stage: str) -> str:
 
 def known_stage_events(events: DataFrame, stages: Sequence[str] = ALL_STAGES) -> DataFrame:
     """Events whose stage text is exactly one of ``stages``; other text is ignored."""
-    return events.where(F.col("stage").isin(list(stages)))
+    return events.where("stage IN (" + ", ".join(f"'{s}'" for s in stages) + ")")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def candidate_stage_flags(
     distinct counts come out of one aggregation instead of one per stage.
     """
     ev = known_stage_events(events, stages)
-    flags = [F.max((F.col("stage") == s).cast("int")).alias(flag_name(s)) for s in stages]
+    flags = [F.expr(f"max(CAST(stage = '{s}' AS INT)) AS {flag_name(s)}") for s in stages]
     return ev.groupBy(*keys, "candidate_id").agg(*flags)
 
 
@@ -71,7 +71,8 @@ def reach(events: DataFrame, keys: Sequence[str] = (), stages: Sequence[str] = A
 
 def sum_flags(flags: DataFrame, keys: Sequence[str], stages: Sequence[str] = ALL_STAGES) -> DataFrame:
     """Add up per-candidate stage flags within each group of ``keys``."""
-    sums = [F.sum(flag_name(s)).cast("long").alias("n_" + s.lower()) for s in stages if flag_name(s) in flags.columns]
+    sums = [F.expr(f"CAST(sum({flag_name(s)}) AS BIGINT) AS n_{s.lower()}")
+            for s in stages if flag_name(s) in flags.columns]
     return flags.groupBy(*keys).agg(*sums)
 
 
@@ -82,7 +83,7 @@ def stage_rows(events: DataFrame, keys: Sequence[str] = (), stages: Sequence[str
     deliveries of a ``stage_id`` count once.
     """
     ev = known_stage_events(events, stages).select(*keys, "stage_id", "stage").distinct()
-    counts = [F.count_if(F.col("stage") == s).alias(count_name(s)) for s in stages]
+    counts = [F.expr(f"count_if(stage = '{s}') AS {count_name(s)}") for s in stages]
     return ev.groupBy(*keys).agg(*counts)
 
 

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import broadcast_if_small
 
 
 def running_totals(
@@ -38,7 +37,7 @@ def running_totals(
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*groups).agg(F.percentile_approx(order_col, probs, 10 * n_buckets).alias("_bounds"))
     bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order_col)))
-    keyed = (df.join(broadcast_if_small(bounds), groups, "inner") if groups else df.crossJoin(bounds))
+    keyed = df.join(bounds, groups, "inner") if groups else df.crossJoin(bounds)
     keyed = keyed.withColumn("_bucket", bucket).drop("_bounds")
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     totals = keyed.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias("_t_" + v) for v in values])

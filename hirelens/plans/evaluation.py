@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.events import placed_candidates
-from hirelens.operators.joins import broadcast_if_small
 from hirelens.operators.ranking import running_totals
 from hirelens.sources.tables import HiringTables
 
@@ -42,7 +41,7 @@ def curve_points(scored: DataFrame) -> DataFrame:
     cum = running_totals(per_score, ["model_version"], "threshold", ["pos", "neg"])
     totals = scored.groupBy("model_version").agg(
         F.sum("label").cast("long").alias("P"), F.sum(1 - F.col("label")).cast("long").alias("N"))
-    return (cum.join(broadcast_if_small(totals), "model_version")
+    return (cum.join(totals, "model_version")
             .select("model_version", "threshold", "pos", "neg",
                     F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"), "P", "N"))
 
@@ -116,7 +115,7 @@ def confusion_matrix(t: HiringTables, threshold: float | None = None) -> DataFra
         thr = thr.select("model_version", F.col("threshold").alias("_thr"))
     else:
         thr = scored.select("model_version").distinct().withColumn("_thr", F.lit(float(threshold)))
-    pred = scored.join(broadcast_if_small(thr), "model_version").select(
+    pred = scored.join(thr, "model_version").select(
         "model_version", F.col("label").alias("actual"),
         (F.col("score") >= F.col("_thr")).cast("int").alias("predicted"))
     counts = pred.groupBy("model_version", "actual", "predicted").agg(F.count("*").alias("n"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.columns import canonical_channel, month_text, pct
 from hirelens.operators.events import candidate_stage_flags, flag_name, known_stage_events
-from hirelens.operators.joins import broadcast_if_small, firm_vacancies
+from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.schemas import FUNNEL_STAGES
 from hirelens.sources.tables import HiringTables
 
@@ -80,7 +80,7 @@ def funnel_rollup(t: HiringTables) -> DataFrame:
     """
     stages = ["Sourced", "Placed"]
     pairs = candidate_stage_flags(t.stage_events, ["role_id"])
-    roles = broadcast_if_small(firm_vacancies(t.vacancies, t.hiring_firms, ["role_id", "industry"]))
+    roles = vacancy_dimension(t.vacancies, t.hiring_firms, ["role_id", "industry"])
     cand = t.candidates.select("candidate_id", canonical_channel("source_channel").alias("channel"))
     flags = [F.max(flag_name(s)).alias(flag_name(s)) for s in stages]
     per_industry = pairs.join(roles, "role_id").groupBy("industry", "candidate_id").agg(*flags)

@@ -57,12 +57,12 @@ def mart_channel_roi(t: HiringTables, cost_match: str = "normalised") -> DataFra
         key, cost_key = F.lower(strip_white("source_channel")), F.lower(strip_white("channel"))
     costs = (t.channel_costs.select(cost_key.alias("_key"), F.col("cost_per_sourced").cast("long").alias("cost"))
              .groupBy("_key").agg(F.max("cost").alias("cost_per_sourced")))
-    out = agg.withColumn("_key", key).join(broadcast_if_small(costs), "_key", "left")
+    out = agg.withColumn("_key", key).join(broadcast_if_small(costs, sized_by=t.channel_costs), "_key", "left")
     total_cost = (F.col("total_sourced") * F.col("cost_per_sourced")).cast("long")
     return out.select(
         "source_channel", "total_sourced", "screened", "interviewed", "offered", "placed",
         "cost_per_sourced", total_cost.alias("total_sourcing_cost"),
-        ratio_round(total_cost, "placed", 1, 2).alias("cost_per_hire"),
+        ratio_round("total_sourced * cost_per_sourced", "placed", 1, 2).alias("cost_per_hire"),
         pct("screened", "total_sourced").alias("screened_rate"),
         pct("interviewed", "total_sourced").alias("interviewed_rate"),
         pct("offered", "total_sourced").alias("offered_rate"),
@@ -81,7 +81,7 @@ def mart_funnel(t: HiringTables) -> DataFrame:
     prev = F.lag("candidate_count").over(Window.orderBy("stage_order"))
     return (rows.withColumn("_prev", prev)
             .select("stage", "candidate_count", "stage_order",
-                    ratio_round(F.col("_prev") - F.col("candidate_count"), "_prev", 100, 1).alias("drop_off_pct"))
+                    ratio_round("_prev - candidate_count", "_prev", 100, 1).alias("drop_off_pct"))
             .orderBy("stage_order"))
 
 

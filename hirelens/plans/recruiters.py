@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.columns import month_text, pct, ratio_round, upper_channel
 from hirelens.operators.events import candidate_stage_flags, sum_flags
-from hirelens.operators.joins import broadcast_if_small, firm_vacancies
+from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.plans.time_to_fill import floored
 from hirelens.sources.tables import HiringTables
 
@@ -81,7 +81,7 @@ def recruiter_by_industry(t: HiringTables) -> DataFrame:
     """Distinct candidates placed per recruiter and industry of the vacancy's firm."""
     placed = (t.stage_events.where(F.col("stage") == "Placed")
               .select("recruiter", "role_id", "candidate_id").distinct())
-    roles = broadcast_if_small(firm_vacancies(t.vacancies, t.hiring_firms, ["role_id", "industry"]))
+    roles = vacancy_dimension(t.vacancies, t.hiring_firms, ["role_id", "industry"])
     return (placed.join(roles, "role_id")
             .groupBy("recruiter", "industry").agg(F.countDistinct("candidate_id").alias("placements"))
             .orderBy("recruiter", F.desc("placements"), "industry"))

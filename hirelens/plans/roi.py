@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.columns import month_text, pct, ratio_round, strip_white, upper_channel
 from hirelens.operators.events import candidate_stage_flags, flag_name, sum_flags
-from hirelens.operators.joins import broadcast_if_small, firm_vacancies
+from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.schemas import DEFAULT_FALLBACK_COST
 from hirelens.sources.tables import HiringTables
 
@@ -38,14 +38,14 @@ def _priced(agg: DataFrame, costs: DataFrame, unknown="drop") -> DataFrame:
 
 
 def _roi_columns(df: DataFrame, keys: list[str]) -> DataFrame:
-    spend = (F.col("n_sourced") * F.col("cost_per_sourced_gbp")).cast("long")
+    spend = "n_sourced * cost_per_sourced_gbp"
     return df.select(
         *keys,
         F.col("n_sourced").cast("long").alias("n_sourced"),
         F.col("n_placed").cast("long").alias("n_placed"),
         pct("n_placed", "n_sourced").alias("placement_rate_pct"),
         F.col("cost_per_sourced_gbp").cast("long").alias("cost_per_sourced_gbp"),
-        spend.alias("total_spend_gbp"),
+        F.expr(f"CAST({spend} AS BIGINT)").alias("total_spend_gbp"),
         ratio_round(spend, "n_placed", 1, 0).alias("cost_per_hire_gbp"),
     )
 
@@ -96,7 +96,7 @@ def channel_roi_by_industry(t: HiringTables, costs: DataFrame | None = None) ->
     """
     costs = t.channel_costs if costs is None else costs
     pairs = candidate_stage_flags(t.stage_events, ["role_id"], _SOURCED_PLACED)
-    roles = broadcast_if_small(firm_vacancies(t.vacancies, t.hiring_firms, ["role_id", "industry"]))
+    roles = vacancy_dimension(t.vacancies, t.hiring_firms, ["role_id", "industry"])
     cand = t.candidates.select("candidate_id", upper_channel("source_channel").alias("channel"))
     per_candidate = pairs.join(roles, "role_id").groupBy("industry", "candidate_id").agg(
         *[F.max(flag_name(s)).alias(flag_name(s)) for s in _SOURCED_PLACED])
@@ -141,7 +141,7 @@ def channel_roi_scenario(
             _cost_key("channel").alias("key"), F.col("cost").alias("override_cost"))
     over = over.groupBy("key").agg(F.max("override_cost").alias("override_cost"))
     base = base.groupBy("key").agg(F.max("base_cost").alias("base_cost"))
-    priced = (agg.join(broadcast_if_small(base), "key", "left")
+    priced = (agg.join(broadcast_if_small(base, sized_by=t.channel_costs), "key", "left")
               .join(broadcast_if_small(over), "key", "left")
               .withColumn("cost_per_sourced_gbp",
                           F.coalesce("override_cost", "base_cost", F.lit(int(fallback)).cast("long"))))

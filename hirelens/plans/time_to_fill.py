@@ -54,7 +54,7 @@ def _summary(t: HiringTables, key: str) -> DataFrame:
     filled = filled_vacancies(t)
     return (filled.groupBy(key).agg(
         F.count("*").alias("roles_filled"),
-        ratio_round(F.sum("days_to_fill"), F.count("*")).alias("avg_days_to_fill"),
+        ratio_round("sum(days_to_fill)", "count(*)").alias("avg_days_to_fill"),
         F.min("days_to_fill").alias("min_days"),
         F.max("days_to_fill").alias("max_days"))
         .orderBy(F.desc("avg_days_to_fill"), key))
@@ -79,7 +79,7 @@ def time_to_fill_monthly(t: HiringTables, floor_days: int | None = None) -> Data
     filled = filled_vacancies(t, floor_days, require_firm=False)
     return (filled.groupBy(month_text("date_filled").alias("month"))
             .agg(F.count("*").alias("placements"),
-                 ratio_round(F.sum("days_to_fill"), F.count("*")).alias("avg_days_to_fill"))
+                 ratio_round("sum(days_to_fill)", "count(*)").alias("avg_days_to_fill"))
             .orderBy("month"))
 
 
@@ -104,7 +104,7 @@ def time_to_fill_distribution(t: HiringTables, floor_days: int | None = 1) -> Da
     d = filled_vacancies(t, floor_days).select(F.col("days_to_fill").cast("double").alias("d"))
     return d.agg(
         F.count("d").alias("n"),
-        ratio_round(F.sum("d").cast("long"), F.count("d")).alias("mean"),
+        ratio_round("sum(d)", "count(d)").alias("mean"),
         round_half_away(F.stddev_samp("d")).alias("std"),
         round_half_away(F.min("d")).alias("min"),
         round_half_away(F.percentile("d", 0.25)).alias("p25"),
@@ -119,7 +119,7 @@ def time_to_fill_industry_median(t: HiringTables, floor_days: int | None = 1) ->
     filled = filled_vacancies(t, floor_days)
     return (filled.groupBy("industry").agg(
         F.count("*").alias("roles_filled"),
-        ratio_round(F.sum("days_to_fill"), F.count("*")).alias("avg_days"),
+        ratio_round("sum(days_to_fill)", "count(*)").alias("avg_days"),
         round_half_away(F.median("days_to_fill")).alias("median_days"))
         .orderBy(F.desc("avg_days"), "industry"))
 
