@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.columns import canonical_channel, upper_channel
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 
 def approx_distinct_by_channel(t: HiringTables, lg_config_k: int = 16) -> DataFrame:
@@ -30,7 +31,7 @@ def approx_distinct_by_channel(t: HiringTables, lg_config_k: int = 16) -> DataFr
     return (agg.where(F.col("_any_sourced") > 0)
             .select("channel", F.hll_sketch_estimate("_s").cast("double").alias("approx_sourced"),
                     F.hll_sketch_estimate("_p").cast("double").alias("approx_placed"))
-            .orderBy(F.desc("approx_sourced"), "channel"))
+            .transform(sort_small, F.desc("approx_sourced"), "channel"))
 
 
 def approx_salary_quantiles(t: HiringTables, accuracy: int = 10000) -> DataFrame:
@@ -45,4 +46,4 @@ def approx_salary_quantiles(t: HiringTables, accuracy: int = 10000) -> DataFrame
     return (c.groupBy("channel").agg(F.count("*").alias("n"), q.alias("q"))
             .select("channel", "n", *[F.col("q")[i].cast("double").alias(n)
                                       for i, n in enumerate(["p25", "p50", "p75", "p90"])])
-            .orderBy(F.asc_nulls_first("channel")))
+            .transform(sort_small, F.asc_nulls_first("channel")))

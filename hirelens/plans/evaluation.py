@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hirelens.operators.events import placed_candidates
 from hirelens.operators.ranking import running_totals
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 
 def labelled_scores(t: HiringTables) -> DataFrame:
@@ -56,8 +57,7 @@ def _pr(points: DataFrame) -> DataFrame:
 def pr_curve(t: HiringTables) -> DataFrame:
     """Precision, recall and F1 at every distinct score, per model version."""
     return (_pr(curve_points(labelled_scores(t)))
-            .select("model_version", "threshold", "precision", "recall", "f1")
-            .orderBy("model_version", F.desc("threshold")))
+            .select("model_version", "threshold", "precision", "recall", "f1"))
 
 
 def best_f1_from(pr: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def best_f1_from(pr: DataFrame) -> DataFrame:
 
 def best_f1_threshold(t: HiringTables) -> DataFrame:
     """The F1-maximising threshold per model version."""
-    return best_f1_from(pr_curve(t)).orderBy("model_version")
+    return best_f1_from(pr_curve(t)).transform(sort_small, "model_version")
 
 
 def roc_curve(t: HiringTables) -> DataFrame:
@@ -76,8 +76,7 @@ def roc_curve(t: HiringTables) -> DataFrame:
     p = curve_points(labelled_scores(t))
     fpr = F.when(F.col("N") == 0, F.lit(0.0)).otherwise(F.col("fp").cast("double") / F.col("N"))
     tpr = F.when(F.col("P") == 0, F.lit(0.0)).otherwise(F.col("tp").cast("double") / F.col("P"))
-    return (p.select("model_version", "threshold", fpr.alias("fpr"), tpr.alias("tpr"))
-            .orderBy("model_version", F.desc("threshold")))
+    return p.select("model_version", "threshold", fpr.alias("fpr"), tpr.alias("tpr"))
 
 
 def roc_auc(t: HiringTables) -> DataFrame:
@@ -92,7 +91,7 @@ def roc_auc(t: HiringTables) -> DataFrame:
                                          F.first("N").alias("N"))
     auc = F.when((F.col("P") == 0) | (F.col("N") == 0), F.lit(None).cast("double")).otherwise(
         F.col("area2PN").cast("double") / (2.0 * F.col("P").cast("double") * F.col("N").cast("double")))
-    return agg.select("model_version", auc.alias("roc_auc")).orderBy("model_version")
+    return agg.select("model_version", auc.alias("roc_auc")).transform(sort_small, "model_version")
 
 
 def average_precision(t: HiringTables) -> DataFrame:
@@ -101,7 +100,7 @@ def average_precision(t: HiringTables) -> DataFrame:
     agg = p.groupBy("model_version").agg(
         F.sum(F.col("pos").cast("double") * F.col("precision")).alias("s"), F.first("P").alias("P"))
     ap = F.when(F.col("P") == 0, F.lit(None).cast("double")).otherwise(F.col("s") / F.col("P"))
-    return agg.select("model_version", ap.alias("avg_precision")).orderBy("model_version")
+    return agg.select("model_version", ap.alias("avg_precision")).transform(sort_small, "model_version")
 
 
 def confusion_matrix(t: HiringTables, threshold: float | None = None) -> DataFrame:
@@ -123,7 +122,7 @@ def confusion_matrix(t: HiringTables, threshold: float | None = None) -> DataFra
     grid = thr.select("model_version").crossJoin(F.broadcast(cells))
     return (grid.join(counts, ["model_version", "actual", "predicted"], "left")
             .select("model_version", "actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
-            .orderBy("model_version", "actual", "predicted"))
+            .transform(sort_small, "model_version", "actual", "predicted"))
 
 
 def classification_report(t: HiringTables, threshold: float | None = None) -> DataFrame:
@@ -160,4 +159,4 @@ def classification_report(t: HiringTables, threshold: float | None = None) -> Da
         .replace("w_r", "CASE WHEN total = 0 THEN 0.0D ELSE (r0 * s0 + r1 * s1) / total END")
         .replace("w_f", "CASE WHEN total = 0 THEN 0.0D ELSE (f1_0 * s0 + f1_1 * s1) / total END"))
     return rows.select("model_version", "label", "precision", "recall", "f1",
-                       F.col("support").cast("long").alias("support")).orderBy("model_version", "label")
+                       F.col("support").cast("long").alias("support")).transform(sort_small, "model_version", "label")

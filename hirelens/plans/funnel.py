@@ -15,6 +15,7 @@ from hirelens.functions.columns import pct, upper_channel
 from hirelens.operators.events import candidate_stage_flags, sum_flags
 from hirelens.schemas import ALL_STAGES, FUNNEL_STAGES
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 
 def _n(stage: str) -> str:
@@ -44,7 +45,7 @@ def funnel_overview(t: HiringTables) -> DataFrame:
     return (rows.where((F.col("n") > 0) & (F.col("sourced") > 0))
             .select("stage", F.col("n").cast("long").alias("n_candidates"),
                     pct("n", "sourced").alias("pct_of_sourced"), "stage_order")
-            .orderBy("stage_order").drop("stage_order"))
+            .transform(sort_small, "stage_order").drop("stage_order"))
 
 
 def step_conversion(t: HiringTables) -> DataFrame:
@@ -54,7 +55,7 @@ def step_conversion(t: HiringTables) -> DataFrame:
     cells = ", ".join(f"{i}, '{a}', '{b}', {_n(a)}, {_n(b)}" for i, (a, b) in enumerate(pairs))
     rows = totals.selectExpr(f"stack({len(pairs)}, {cells}) as (step, from_stage, to_stage, from_count, to_count)")
     return (rows.where((F.col("from_count") > 0) & (F.col("to_count") > 0))
-            .orderBy("step")
+            .transform(sort_small, "step")
             .select("from_stage", "to_stage",
                     F.col("from_count").cast("long").alias("from_count"),
                     F.col("to_count").cast("long").alias("to_count"),
@@ -73,7 +74,7 @@ def funnel_table(t: HiringTables) -> DataFrame:
     rows = totals.selectExpr(
         f"stack({len(FUNNEL_STAGES)}, {cells}) as (stage, stage_order, candidates, previous)", "n_sourced")
     step = F.when(F.col("stage_order") == 1, F.lit(100.0)).otherwise(pct("candidates", "previous"))
-    return (rows.orderBy("stage_order")
+    return (rows.transform(sort_small, "stage_order")
             .select("stage", F.col("candidates").cast("long").alias("candidates"),
                     pct("candidates", "n_sourced").alias("pct_of_sourced"),
                     step.alias("step_conversion")))
@@ -92,7 +93,7 @@ def channel_placement_rate(t: HiringTables) -> DataFrame:
             .select("channel", F.col("n_sourced").alias("total_sourced"),
                     F.col("n_placed").alias("total_placed"),
                     pct("n_placed", "n_sourced").alias("placement_rate_pct"))
-            .orderBy(F.desc_nulls_last("placement_rate_pct"), "channel"))
+            .transform(sort_small, F.desc_nulls_last("placement_rate_pct"), "channel"))
 
 
 def channel_stage_rates(t: HiringTables) -> DataFrame:
@@ -100,7 +101,7 @@ def channel_stage_rates(t: HiringTables) -> DataFrame:
     per = _channel_reach(t, upper_channel("source_channel"))
     return (per.select("channel", F.col("n_sourced").alias("sourced"),
                        *[pct(_n(s), "n_sourced").alias("pct_" + s.lower()) for s in FUNNEL_STAGES[1:]])
-            .orderBy(F.desc_nulls_last("pct_placed"), "channel"))
+            .transform(sort_small, F.desc_nulls_last("pct_placed"), "channel"))
 
 
 def channel_stage_counts(t: HiringTables) -> DataFrame:
@@ -115,7 +116,7 @@ def channel_stage_counts(t: HiringTables) -> DataFrame:
     return (per.select("source_channel",
                        *[F.col(_n(s)).alias(s.lower()) for s in FUNNEL_STAGES],
                        pct("n_placed", "n_sourced").alias("placement_rate_pct"))
-            .orderBy(F.desc_nulls_last("placement_rate_pct"), "source_channel"))
+            .transform(sort_small, F.desc_nulls_last("placement_rate_pct"), "source_channel"))
 
 
 def detect_stages(t: HiringTables) -> DataFrame:
@@ -135,4 +136,4 @@ def detect_stages(t: HiringTables) -> DataFrame:
                   .crossJoin(any_funnel).where(~F.col("any_funnel")).drop("any_funnel"))
     return (ranked_funnel.unionByName(ranked_all)
             .select("stage", F.col("stage_order").cast("int").alias("stage_order"))
-            .orderBy("stage_order"))
+            .transform(sort_small, "stage_order"))

@@ -10,6 +10,7 @@ from hirelens.operators.events import candidate_stage_flags, flag_name, known_st
 from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.schemas import FUNNEL_STAGES
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 
 def candidate_journey(t: HiringTables) -> DataFrame:
@@ -52,7 +53,7 @@ def stage_transition_times(t: HiringTables) -> DataFrame:
                 F.count("*").alias("n_pairs"),
                 F.median("days").cast("double").alias("median_days"),
                 F.avg("days").cast("double").alias("mean_days"))
-            .orderBy(F.asc_nulls_first("channel"), "from_stage"))
+            .transform(sort_small, F.asc_nulls_first("channel"), "from_stage"))
 
 
 def cohort_conversion(t: HiringTables) -> DataFrame:
@@ -67,7 +68,7 @@ def cohort_conversion(t: HiringTables) -> DataFrame:
                 *[F.sum(s.lower()).cast("long").alias(s.lower()) for s in FUNNEL_STAGES[1:]]))
     return (agg.select("cohort", "sourced", "screened", "interviewed", "offered", "placed",
                        pct("placed", "sourced").alias("placement_rate_pct"))
-            .orderBy("cohort"))
+            .transform(sort_small, "cohort"))
 
 
 def funnel_rollup(t: HiringTables) -> DataFrame:
@@ -112,4 +113,4 @@ def late_event_profile(t: HiringTables) -> DataFrame:
     return (per_event.groupBy("stage", "band")
             .agg(F.sum("d").cast("long").alias("deliveries"), F.count("*").alias("events"),
                  F.max("m").alias("max_lag_days"))
-            .orderBy("stage", "band"))
+            .transform(sort_small, "stage", "band"))

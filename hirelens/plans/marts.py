@@ -15,6 +15,7 @@ from hirelens.operators.events import count_name, distinct_events
 from hirelens.operators.joins import broadcast_if_small
 from hirelens.schemas import CANDIDATE_COLUMNS, EVENT_COLUMNS, FUNNEL_STAGES
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 _COUNTED = ["Screened", "Interviewed", "Offered", "Placed"]
 
@@ -67,7 +68,7 @@ def mart_channel_roi(t: HiringTables, cost_match: str = "normalised") -> DataFra
         pct("interviewed", "total_sourced").alias("interviewed_rate"),
         pct("offered", "total_sourced").alias("offered_rate"),
         pct("placed", "total_sourced").alias("placement_rate"),
-    ).orderBy(F.asc_nulls_first("source_channel"))
+    ).transform(sort_small, F.asc_nulls_first("source_channel"))
 
 
 def mart_funnel(t: HiringTables) -> DataFrame:
@@ -82,7 +83,7 @@ def mart_funnel(t: HiringTables) -> DataFrame:
     return (rows.withColumn("_prev", prev)
             .select("stage", "candidate_count", "stage_order",
                     ratio_round("_prev - candidate_count", "_prev", 100, 1).alias("drop_off_pct"))
-            .orderBy("stage_order"))
+            .transform(sort_small, "stage_order"))
 
 
 def distinct_events_by_stage(events: DataFrame, stages) -> DataFrame:
@@ -117,7 +118,7 @@ def mart_recruiters(t: HiringTables) -> DataFrame:
             .select("recruiter", "total_candidates", "placements", "screened", "interviewed",
                     pct("placements", "total_candidates").alias("placement_rate_pct"),
                     ratio_round("day_sum", "day_count").alias("avg_days_to_fill"))
-            .orderBy("recruiter"))
+            .transform(sort_small, "recruiter"))
 
 
 def mart_monthly(t: HiringTables) -> DataFrame:
@@ -127,7 +128,7 @@ def mart_monthly(t: HiringTables) -> DataFrame:
     return (ev.groupBy("year_month").agg(
         F.count_if(F.col("stage") == "Sourced").alias("sourced"),
         F.count_if(F.col("stage") == "Placed").alias("placed"))
-        .orderBy("year_month"))
+        .transform(sort_small, "year_month"))
 
 
 MARTS = {

@@ -15,6 +15,7 @@ from hirelens.operators.events import count_name
 from hirelens.plans.marts import mart_channel_roi, mart_funnel, mart_recruiters
 from hirelens.schemas import FUNNEL_STAGES
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 
 def _rate(num, den) -> F.Column:
@@ -91,7 +92,7 @@ def cost_measures_by_channel(t: HiringTables, currency: str = "£") -> DataFrame
     roi = F.when(cph.isNull() | (cph == 0), F.lit(None).cast("double")).otherwise(F.col("_mean_cph") / cph)
     return (rows.select("source_channel", "total_sourcing_cost", "placed", cph.alias("cost_per_hire"),
                         label.alias("cost_per_hire_label"), roi.alias("roi_index"))
-            .orderBy(F.asc_nulls_last("source_channel")))
+            .transform(sort_small, F.asc_nulls_last("source_channel")))
 
 
 def summary_measures(t: HiringTables, order: str = "asc") -> DataFrame:

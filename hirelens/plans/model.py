@@ -22,6 +22,7 @@ from hirelens.operators.enrich import first_assignment
 from hirelens.operators.events import placed_candidates
 from hirelens.operators.ranking import running_totals
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 CATEGORICAL = ["source_channel", "recruiter"]
 NUMERIC = ["years_experience", "salary_gap"]
@@ -131,7 +132,7 @@ def placement_odds_ratios(t: HiringTables) -> DataFrame:
     model = fit_placement_model(rows)
     coefs = [float(x) for x in model.coefficients.toArray()]
     out = t.spark.createDataFrame(list(zip(names, coefs)), "feature string, coefficient double")
-    return out.withColumn("odds_ratio", F.exp("coefficient")).orderBy(F.desc("odds_ratio"), "feature")
+    return out.withColumn("odds_ratio", F.exp("coefficient")).transform(sort_small, F.desc("odds_ratio"), "feature")
 
 
 def score_rows(model: LogisticRegressionModel, rows: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.columns import canonical_channel, pct
 from hirelens.operators import cleaning
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per exact value of ``column``, NULL included, most frequent first."""
     return (df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
-            .orderBy(F.desc("n"), F.asc_nulls_last("value")))
+            .transform(sort_small, F.desc("n"), F.asc_nulls_last("value")))
 
 
 def channel_spellings(candidates: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def channel_spellings(candidates: DataFrame) -> DataFrame:
               .groupBy(F.col("source_channel").alias("raw_value")).agg(F.count("*").alias("n")))
     canon = canonical_channel("raw_value")
     return (counts.select("raw_value", canon.alias("canonical"), "n", (canon != F.col("raw_value")).alias("changed"))
-            .orderBy(F.desc("n"), "raw_value"))
+            .transform(sort_small, F.desc("n"), "raw_value"))
 
 
 def impute_experience_median(candidates: DataFrame) -> DataFrame:
@@ -92,8 +93,7 @@ def duplicate_candidate_groups(t: HiringTables) -> DataFrame:
         F.array_sort(F.collect_list("candidate_id")).alias("ids"))
     return (groups.where(F.col("n_records") >= 2)
             .select("kept_id", F.slice("ids", 2, F.size("ids")).alias("dropped_ids"),
-                    "n_records", "n_with_events")
-            .orderBy("kept_id"))
+                    "n_records", "n_with_events"))
 
 
 def duplicate_candidate_pairs(t: HiringTables) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.schemas import ALL_STAGES, NOT_NULL_COLUMNS, PRIMARY_KEYS
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 
 def _rule(table: str, rule: str, violations) -> list:
@@ -48,7 +49,7 @@ def constraint_audit(t: HiringTables) -> DataFrame:
     for table, rule, orphans in fks:
         parts.append(orphans.agg(F.count("*").alias("n")).select(*_rule(table, rule, F.col("n"))))
     out = reduce(DataFrame.unionByName, [p.select("table_name", "rule", F.col("violations").cast("long")) for p in parts])
-    return out.orderBy("table_name", "rule")
+    return sort_small(out, "table_name", "rule")
 
 
 def table_counts(t: HiringTables, names: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from hirelens.operators.events import candidate_stage_flags, sum_flags
 from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.plans.time_to_fill import floored
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 
 def placement_days(t: HiringTables, keys: list[str], floor_days: int | None = None) -> DataFrame:
@@ -45,7 +46,7 @@ def recruiter_scorecard(t: HiringTables, floor_days: int | None = None) -> DataF
                     F.col("n_placed").alias("total_placed"),
                     pct("n_placed", "n_sourced").alias("placement_rate_pct"),
                     ratio_round("day_sum", "day_count").alias("avg_days_to_fill"))
-            .orderBy(F.desc("total_placed"), "recruiter"))
+            .transform(sort_small, F.desc("total_placed"), "recruiter"))
 
 
 def recruiter_leaderboard(t: HiringTables, floor_days: int | None = 1) -> DataFrame:
@@ -55,7 +56,7 @@ def recruiter_leaderboard(t: HiringTables, floor_days: int | None = 1) -> DataFr
     return (card.crossJoin(best)
             .select("recruiter", "placement_rate_pct", "total_placed",
                     (F.col("placement_rate_pct") == F.col("best")).alias("is_best"))
-            .orderBy(F.desc("placement_rate_pct"), "recruiter"))
+            .transform(sort_small, F.desc("placement_rate_pct"), "recruiter"))
 
 
 def recruiter_by_channel(t: HiringTables) -> DataFrame:
@@ -66,7 +67,7 @@ def recruiter_by_channel(t: HiringTables) -> DataFrame:
     return (per.select("recruiter", "channel", F.col("n_sourced").alias("sourced"),
                        F.col("n_placed").alias("placed"),
                        pct("n_placed", "n_sourced").alias("placement_rate_pct"))
-            .orderBy("recruiter", F.desc_nulls_last("placement_rate_pct"), "channel"))
+            .transform(sort_small, "recruiter", F.desc_nulls_last("placement_rate_pct"), "channel"))
 
 
 def recruiter_monthly(t: HiringTables) -> DataFrame:
@@ -74,7 +75,7 @@ def recruiter_monthly(t: HiringTables) -> DataFrame:
     placed = t.stage_events.where(F.col("stage") == "Placed")
     return (placed.groupBy("recruiter", month_text("stage_date").alias("month"))
             .agg(F.countDistinct("candidate_id").alias("placements"))
-            .orderBy("recruiter", "month"))
+            .transform(sort_small, "recruiter", "month"))
 
 
 def recruiter_by_industry(t: HiringTables) -> DataFrame:
@@ -84,7 +85,7 @@ def recruiter_by_industry(t: HiringTables) -> DataFrame:
     roles = vacancy_dimension(t.vacancies, t.hiring_firms, ["role_id", "industry"])
     return (placed.join(roles, "role_id")
             .groupBy("recruiter", "industry").agg(F.countDistinct("candidate_id").alias("placements"))
-            .orderBy("recruiter", F.desc("placements"), "industry"))
+            .transform(sort_small, "recruiter", F.desc("placements"), "industry"))
 
 
 def recruiter_workload_monthly(t: HiringTables) -> DataFrame:
@@ -105,4 +106,4 @@ def recruiter_workload_monthly(t: HiringTables) -> DataFrame:
              .groupBy("recruiter", "month").agg(F.count("*").alias("n_roles")))
     return (events.join(cands, ["recruiter", "month"]).join(roles, ["recruiter", "month"])
             .select("recruiter", "month", "n_events", "n_candidates", "n_roles", "n_placed")
-            .orderBy("recruiter", "month"))
+            .transform(sort_small, "recruiter", "month"))

@@ -17,6 +17,7 @@ from hirelens.operators.events import candidate_stage_flags, flag_name, sum_flag
 from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.schemas import DEFAULT_FALLBACK_COST
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 _SOURCED_PLACED = ["Sourced", "Placed"]
 
@@ -70,7 +71,7 @@ def channel_roi(t: HiringTables, costs: DataFrame | None = None, unknown="drop")
     """
     costs = t.channel_costs if costs is None else costs
     out = _roi_columns(_priced(channel_counts(t), costs, unknown), ["channel"])
-    return out.orderBy(F.asc_nulls_last("cost_per_hire_gbp"), "channel")
+    return sort_small(out, F.asc_nulls_last("cost_per_hire_gbp"), "channel")
 
 
 def channel_roi_rank(t: HiringTables, costs: DataFrame | None = None, nulls: str = "last") -> DataFrame:
@@ -85,7 +86,7 @@ def channel_roi_rank(t: HiringTables, costs: DataFrame | None = None, nulls: str
     w = Window.orderBy(cost, F.col("channel"))
     return (roi.select(F.row_number().over(w).cast("int").alias("roi_rank"), "channel", "n_sourced",
                        "n_placed", "total_spend_gbp", "cost_per_hire_gbp")
-            .orderBy("roi_rank"))
+            .transform(sort_small, "roi_rank"))
 
 
 def channel_roi_by_industry(t: HiringTables, costs: DataFrame | None = None) -> DataFrame:
@@ -103,7 +104,7 @@ def channel_roi_by_industry(t: HiringTables, costs: DataFrame | None = None) ->
     agg = sum_flags(per_candidate.join(cand, "candidate_id"), ["industry", "channel"], _SOURCED_PLACED)
     out = _roi_columns(_priced(agg, costs), ["industry", "channel"])
     return (out.select("industry", "channel", "n_sourced", "n_placed", "placement_rate_pct", "cost_per_hire_gbp")
-            .orderBy("industry", F.asc_nulls_last("cost_per_hire_gbp"), "channel"))
+            .transform(sort_small, "industry", F.asc_nulls_last("cost_per_hire_gbp"), "channel"))
 
 
 def _cost_key(c) -> F.Column:
@@ -146,7 +147,7 @@ def channel_roi_scenario(
               .withColumn("cost_per_sourced_gbp",
                           F.coalesce("override_cost", "base_cost", F.lit(int(fallback)).cast("long"))))
     out = _roi_columns(priced, ["channel"])
-    return out.orderBy(F.asc_nulls_last("cost_per_hire_gbp"), "channel")
+    return sort_small(out, F.asc_nulls_last("cost_per_hire_gbp"), "channel")
 
 
 def channel_roi_monthly(t: HiringTables, costs: DataFrame | None = None) -> DataFrame:
@@ -167,4 +168,4 @@ def channel_roi_monthly(t: HiringTables, costs: DataFrame | None = None) -> Data
            .agg(F.count("*").alias("n_sourced"), F.sum("placed").alias("n_placed")))
     out = _roi_columns(_priced(agg, costs), ["month", "channel"])
     return (out.select("month", "channel", "n_sourced", "n_placed", "total_spend_gbp", "cost_per_hire_gbp")
-            .orderBy("month", "channel"))
+            .transform(sort_small, "month", "channel"))

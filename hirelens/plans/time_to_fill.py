@@ -16,6 +16,7 @@ from hirelens.operators.events import first_placement_per_role, known_stage_even
 from hirelens.operators.joins import broadcast_if_small
 from hirelens.schemas import DEFAULT_AS_OF
 from hirelens.sources.tables import HiringTables
+from hirelens.operators.ordering import sort_small
 
 
 def floored(days, floor_days: int | None):
@@ -57,7 +58,7 @@ def _summary(t: HiringTables, key: str) -> DataFrame:
         ratio_round("sum(days_to_fill)", "count(*)").alias("avg_days_to_fill"),
         F.min("days_to_fill").alias("min_days"),
         F.max("days_to_fill").alias("max_days"))
-        .orderBy(F.desc("avg_days_to_fill"), key))
+        .transform(sort_small, F.desc("avg_days_to_fill"), key))
 
 
 def time_to_fill_by_title(t: HiringTables) -> DataFrame:
@@ -80,7 +81,7 @@ def time_to_fill_monthly(t: HiringTables, floor_days: int | None = None) -> Data
     return (filled.groupBy(month_text("date_filled").alias("month"))
             .agg(F.count("*").alias("placements"),
                  ratio_round("sum(days_to_fill)", "count(*)").alias("avg_days_to_fill"))
-            .orderBy("month"))
+            .transform(sort_small, "month"))
 
 
 def open_roles_aging(t: HiringTables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -121,7 +122,7 @@ def time_to_fill_industry_median(t: HiringTables, floor_days: int | None = 1) ->
         F.count("*").alias("roles_filled"),
         ratio_round("sum(days_to_fill)", "count(*)").alias("avg_days"),
         round_half_away(F.median("days_to_fill")).alias("median_days"))
-        .orderBy(F.desc("avg_days"), "industry"))
+        .transform(sort_small, F.desc("avg_days"), "industry"))
 
 
 def approx_time_to_fill_percentiles(t: HiringTables, floor_days: int | None = 1,
@@ -137,7 +138,7 @@ def approx_time_to_fill_percentiles(t: HiringTables, floor_days: int | None = 1,
     return (filled.groupBy("industry").agg(F.count("*").alias("roles_filled"), q.alias("q"))
             .select("industry", "roles_filled",
                     F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90"))
-            .orderBy("industry"))
+            .transform(sort_small, "industry"))
 
 
 def vacancy_status(t: HiringTables) -> DataFrame:
