@@ -97,12 +97,17 @@ def cleaning_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def clean_candidates(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Clean the candidates, persist the six-column cleaned table and its audit, return the cleaned rows."""
+    """Clean the candidates, persist the six-column cleaned table and its audit, return the cleaned rows.
+
+    The cleaning runs once: its result, flags included, is written first and
+    the six-column table, the audit and the returned rows are read from it.
+    """
     base = _out(spark, "clean_candidates", output, location)
     raw = _t(spark, location).candidates
-    cleaned = cleaning.clean_candidates(raw)
-    write_dataset(cleaned.select(*[c for c in raw.columns]), f"{base}/candidates_clean")
-    write_dataset(profiling.cleaning_audit(raw), f"{base}/cleaning_audit")
+    write_dataset(cleaning.clean_candidates(raw), f"{base}/candidates_clean_flagged")
+    cleaned = read_dataset(spark, f"{base}/candidates_clean_flagged")
+    write_dataset(cleaned.select(*raw.columns), f"{base}/candidates_clean")
+    write_dataset(profiling.cleaning_audit(raw, cleaned), f"{base}/cleaning_audit")
     return cleaned
 
 

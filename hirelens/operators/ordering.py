@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 def sort_small(df: DataFrame, *cols) -> DataFrame:
     """Sort a report whose size is bounded by a dimension (channels, recruiters, months, stages).
 
-    The rows are gathered into one partition and sorted there, which skips
-    the sampling pass of a distributed sort. Reports that grow with the data
-    (one row per vacancy or candidate) use ``orderBy`` instead.
+    The finished rows are moved to one partition by a small shuffle and
+    sorted there, which skips the sampling pass of a distributed sort. The
+    shuffle keeps the stages before it at full parallelism (a ``coalesce``
+    would pull the last of them, such as the final aggregation, into one
+    task). Reports that grow with the data (one row per vacancy or
+    candidate) use ``orderBy`` instead.
     """
-    return df.coalesce(1).sortWithinPartitions(*cols)
+    return df.repartition(1).sortWithinPartitions(*cols)

@@ -108,6 +108,11 @@ def confusion_matrix(t: HiringTables, threshold: float | None = None) -> DataFra
 
     Without ``threshold`` each version uses its best-F1 threshold.
     """
+    return confusion_cells(t, threshold).transform(sort_small, "model_version", "actual", "predicted")
+
+
+def confusion_cells(t: HiringTables, threshold: float | None = None) -> DataFrame:
+    """``confusion_matrix`` unordered, for reports built on top of it."""
     scored = labelled_scores(t)
     if threshold is None:
         thr = best_f1_from(_pr(curve_points(scored)).select("model_version", "threshold", "f1"))
@@ -121,13 +126,12 @@ def confusion_matrix(t: HiringTables, threshold: float | None = None) -> DataFra
     cells = t.spark.createDataFrame([(0, 0), (0, 1), (1, 0), (1, 1)], "actual int, predicted int")
     grid = thr.select("model_version").crossJoin(F.broadcast(cells))
     return (grid.join(counts, ["model_version", "actual", "predicted"], "left")
-            .select("model_version", "actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
-            .transform(sort_small, "model_version", "actual", "predicted"))
+            .select("model_version", "actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
 def classification_report(t: HiringTables, threshold: float | None = None) -> DataFrame:
     """Per-class precision, recall, F1 and support, with accuracy and macro and weighted means."""
-    cm = confusion_matrix(t, threshold)
+    cm = confusion_cells(t, threshold)
     wide = cm.groupBy("model_version").agg(*[
         F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), F.col("n"))).alias(name)
         for a, p, name in [(1, 1, "tp"), (1, 0, "fn"), (0, 1, "fp"), (0, 0, "tn")]])

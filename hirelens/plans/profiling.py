@@ -58,15 +58,19 @@ def date_range(df: DataFrame, column: str = "date_sourced") -> DataFrame:
     return agg.select("date_min", "date_max", label.alias("label"))
 
 
-def cleaning_audit(candidates: DataFrame) -> DataFrame:
-    """What cleaning found and did, counted over the raw rows before anything is dropped."""
+def cleaning_audit(candidates: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
+    """What cleaning found and did, counted over the raw rows before anything is dropped.
+
+    ``cleaned`` is the cleaning's result when it is already stored; without
+    it the cleaning is run to count the records it keeps.
+    """
     raw = candidates.agg(
         F.count("*").alias("n"),
         F.count_if(F.col("source_channel").isNotNull()
                    & (canonical_channel("source_channel") != F.col("source_channel"))).alias("channel"),
         F.count_if(F.col("years_experience").isNull()).alias("experience"),
         F.count_if(F.col("expected_salary").isNull()).alias("salary"))
-    kept = cleaning.clean_candidates(candidates).agg(F.count("*").alias("kept"))
+    kept = (cleaning.clean_candidates(candidates) if cleaned is None else cleaned).agg(F.count("*").alias("kept"))
     both = raw.crossJoin(kept).withColumn("dupes", F.col("n") - F.col("kept"))
     rows = both.selectExpr(
         "stack(4, 'inconsistent channel', channel, 'normalised', "
