@@ -16,7 +16,8 @@ import pytest
 
 from hirelens.plans.sql import oracle_queries
 from hirelens.sources.tables import load_tables
-from hirelens.streaming import candidate_feed, feeds, stage_feed
+from hirelens.sources.sinks import read_dataset
+from hirelens.streaming import alerts, candidate_feed, feeds, stage_feed
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -78,3 +79,19 @@ def test_candidate_change_stream_survives_restart(spark, tmp_path, scale):
         changes = feeds.candidate_update_stream(spark, feed, glob="candidate_updates_*.parquet")
         result = candidate_feed.candidate_upsert_stream(spark, candidates, changes, out)
     assert_same_rows(result, folder, SQL["candidate_upsert_stream"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_slow_role_alerts_emit_once_across_restarts(spark, tmp_path, scale):
+    folder = data_dir(scale)
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    os.makedirs(feed)
+    parts = feed_parts(f"{folder}/stage_events.parquet", ["recorded_at", "stage_id"])
+    vacancies = load_tables(spark, folder).vacancies
+    for batch, first in ((parts[:2], 0), (parts[2:], 2), ([], 4)):
+        deliver(batch, feed, "stage_events", first)
+        events = feeds.stage_event_stream(spark, feed, glob="stage_events_*.parquet")
+        result = alerts.slow_role_alerts(spark, events, vacancies, out)
+    assert_same_rows(result, folder, SQL["slow_role_alerts"])
+    emitted = read_dataset(spark, f"{out}/alerts")
+    assert emitted.count() == emitted.select("role_id").distinct().count()
