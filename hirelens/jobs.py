@@ -188,6 +188,10 @@ def channel_stage_counts(spark: SparkSession, location: str) -> DataFrame:
     return funnel.channel_stage_counts(_cleaned(spark, location))
 
 
+def role_title_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return funnel.role_title_funnel(_t(spark, location))
+
+
 def detect_stages(spark: SparkSession, location: str) -> DataFrame:
     return funnel.detect_stages(_t(spark, location))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.columns import pct, upper_channel
 from hirelens.operators.events import candidate_stage_flags, sum_flags
+from hirelens.operators.joins import broadcast_if_small
 from hirelens.schemas import ALL_STAGES, FUNNEL_STAGES
 from hirelens.sources.tables import HiringTables
 from hirelens.operators.ordering import sort_small
@@ -119,6 +120,23 @@ def channel_stage_counts(t: HiringTables) -> DataFrame:
             .transform(sort_small, F.desc_nulls_last("placement_rate_pct"), "source_channel"))
 
 
+def role_title_funnel(t: HiringTables) -> DataFrame:
+    """Distinct candidates reaching each funnel stage per vacancy title, with the placement rate.
+
+    Each event counts towards the title of its own vacancy; events of an
+    unknown vacancy are left out. A candidate who reached a stage on two
+    vacancies with the same title counts once for that title. Titles with no
+    sourced candidate get a NULL rate. The vacancy lookup is broadcast only
+    when the vacancy table is within the broadcast bound.
+    """
+    titles = broadcast_if_small(t.vacancies.select("role_id", "role_title"), sized_by=t.vacancies)
+    ev = t.stage_events.select("candidate_id", "role_id", "stage").join(titles, "role_id")
+    per = sum_flags(candidate_stage_flags(ev, ["role_title"], FUNNEL_STAGES), ["role_title"], FUNNEL_STAGES)
+    return (per.select("role_title", *[F.col(_n(s)).alias(s.lower()) for s in FUNNEL_STAGES],
+                       pct("n_placed", "n_sourced").alias("placement_rate_pct"))
+            .transform(sort_small, F.desc_nulls_last("placement_rate_pct"), "role_title"))
+
+
 def detect_stages(t: HiringTables) -> DataFrame:
     """Funnel stages present, numbered in funnel order.
 
