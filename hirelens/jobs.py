@@ -208,6 +208,10 @@ def stage_transition_times(spark: SparkSession, location: str) -> DataFrame:
     return lifecycle.stage_transition_times(_t(spark, location))
 
 
+def recruiter_stage_durations(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.recruiter_stage_durations(_t(spark, location))
+
+
 def cohort_conversion(spark: SparkSession, location: str) -> DataFrame:
     return lifecycle.cohort_conversion(_t(spark, location))
 

@@ -1,4 +1,4 @@
-"""Candidate journeys: furthest stage, stage-to-stage times, cohorts and feed lateness."""
+"""Candidate journeys: furthest stage, stage-to-stage times by channel and recruiter, cohorts and feed lateness."""
 
 from __future__ import annotations
 
@@ -56,6 +56,35 @@ def stage_transition_times(t: HiringTables) -> DataFrame:
             .transform(sort_small, F.asc_nulls_first("channel"), "from_stage"))
 
 
+def recruiter_stage_durations(t: HiringTables) -> DataFrame:
+    """Median and mean days between adjacent funnel stages per recruiter who moved the candidate on.
+
+    Per (candidate, vacancy), each stage's earliest event gives its date and
+    recruiter (ties to the lowest ``stage_id``); a pair of adjacent stages
+    that are both present gives one day count, credited to the recruiter of
+    the later stage. Slow desks show up here, where the per-channel times
+    only show slow sources.
+    """
+    ev = known_stage_events(t.stage_events, FUNNEL_STAGES)
+
+    def earliest(stage: str):
+        hit = F.col("stage") == stage
+        value = F.when(hit, F.struct(F.col("stage_date").alias("d"), F.col("recruiter").alias("r")))
+        return F.min_by(value, F.when(hit, F.struct("stage_date", "stage_id"))).alias(stage.lower())
+
+    firsts = ev.groupBy("candidate_id", "role_id").agg(*[earliest(s) for s in FUNNEL_STAGES])
+    pairs = list(zip(FUNNEL_STAGES, FUNNEL_STAGES[1:]))
+    cells = ", ".join(f"'{a}', '{b}', datediff({b.lower()}.d, {a.lower()}.d), {b.lower()}.r" for a, b in pairs)
+    steps = (firsts.selectExpr(f"stack({len(pairs)}, {cells}) as (from_stage, to_stage, days, recruiter)")
+             .where(F.col("days").isNotNull()))
+    return (steps.groupBy("recruiter", "from_stage").agg(
+                F.first("to_stage").alias("to_stage"),
+                F.count("*").alias("n_pairs"),
+                F.median("days").cast("double").alias("median_days"),
+                F.avg("days").cast("double").alias("mean_days"))
+            .transform(sort_small, "recruiter", "from_stage"))
+
+
 def cohort_conversion(t: HiringTables) -> DataFrame:
     """Per month of first sourcing: candidates and how many reached each later stage."""
     ev = known_stage_events(t.stage_events, FUNNEL_STAGES)
