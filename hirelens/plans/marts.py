@@ -20,6 +20,11 @@ from hirelens.operators.ordering import sort_small
 _COUNTED = ["Screened", "Interviewed", "Offered", "Placed"]
 
 
+def _ordered(df: DataFrame, ordered: bool, *cols) -> DataFrame:
+    """The mart in its report order, or unordered when another report aggregates it further."""
+    return sort_small(df, *cols) if ordered else df
+
+
 def mart_candidates(t: HiringTables) -> DataFrame:
     """Raw candidates with the sentence-cased channel."""
     return t.candidates.select(*[sentence_case(c).alias(c) if c == "source_channel" else F.col(c)
@@ -40,7 +45,7 @@ def candidate_event_counts(events: DataFrame, stages=_COUNTED) -> DataFrame:
     return ev.groupBy("candidate_id").agg(*[F.count_if(F.col("stage") == s).alias(count_name(s)) for s in stages])
 
 
-def mart_channel_roi(t: HiringTables, cost_match: str = "normalised") -> DataFrame:
+def mart_channel_roi(t: HiringTables, cost_match: str = "normalised", ordered: bool = True) -> DataFrame:
     """Per sentence-cased channel: candidates with any event, event counts, cost and rates.
 
     A channel's cost is the cost row whose name equals it after stripping
@@ -68,10 +73,10 @@ def mart_channel_roi(t: HiringTables, cost_match: str = "normalised") -> DataFra
         pct("interviewed", "total_sourced").alias("interviewed_rate"),
         pct("offered", "total_sourced").alias("offered_rate"),
         pct("placed", "total_sourced").alias("placement_rate"),
-    ).transform(sort_small, F.asc_nulls_first("source_channel"))
+    ).transform(_ordered, ordered, F.asc_nulls_first("source_channel"))
 
 
-def mart_funnel(t: HiringTables) -> DataFrame:
+def mart_funnel(t: HiringTables, ordered: bool = True) -> DataFrame:
     """Events per funnel stage with the drop-off from the previous stage present.
 
     The window runs over at most five rows, one per funnel stage.
@@ -83,7 +88,7 @@ def mart_funnel(t: HiringTables) -> DataFrame:
     return (rows.withColumn("_prev", prev)
             .select("stage", "candidate_count", "stage_order",
                     ratio_round("_prev - candidate_count", "_prev", 100, 1).alias("drop_off_pct"))
-            .transform(sort_small, "stage_order"))
+            .transform(_ordered, ordered, "stage_order"))
 
 
 def distinct_events_by_stage(events: DataFrame, stages) -> DataFrame:
@@ -92,7 +97,7 @@ def distinct_events_by_stage(events: DataFrame, stages) -> DataFrame:
             .groupBy("stage").agg(F.count("*").alias("n")))
 
 
-def mart_recruiters(t: HiringTables) -> DataFrame:
+def mart_recruiters(t: HiringTables, ordered: bool = True) -> DataFrame:
     """Per recruiter: candidates, event counts, placement rate and mean first-sourced-to-last-placed days.
 
     Days are measured per (recruiter, vacancy) with a placement, from the
@@ -118,7 +123,7 @@ def mart_recruiters(t: HiringTables) -> DataFrame:
             .select("recruiter", "total_candidates", "placements", "screened", "interviewed",
                     pct("placements", "total_candidates").alias("placement_rate_pct"),
                     ratio_round("day_sum", "day_count").alias("avg_days_to_fill"))
-            .transform(sort_small, "recruiter"))
+            .transform(_ordered, ordered, "recruiter"))
 
 
 def mart_monthly(t: HiringTables) -> DataFrame:

@@ -74,7 +74,7 @@ def cost_measures_by_channel(t: HiringTables, currency: str = "£") -> DataFrame
     mean cost per hire of all channels by the row's cost per hire; above 1
     means cheaper than average.
     """
-    mart = mart_channel_roi(t).select("source_channel", "total_sourcing_cost", "placed", "cost_per_hire")
+    mart = mart_channel_roi(t, ordered=False).select("source_channel", "total_sourcing_cost", "placed", "cost_per_hire")
     per = mart.groupBy("source_channel").agg(
         F.coalesce(F.sum("total_sourcing_cost"), F.lit(0)).cast("long").alias("total_sourcing_cost"),
         F.sum("placed").cast("long").alias("placed"))
@@ -102,12 +102,12 @@ def summary_measures(t: HiringTables, order: str = "asc") -> DataFrame:
     min-by aggregate over a small mart, which yields one row even when the
     mart is empty.
     """
-    days = mart_recruiters(t).agg(F.avg("avg_days_to_fill").alias("avg_days_to_fill"))
-    roi = mart_channel_roi(t)
+    days = mart_recruiters(t, ordered=False).agg(F.avg("avg_days_to_fill").alias("avg_days_to_fill"))
+    roi = mart_channel_roi(t, ordered=False)
     cost = F.col("cost_per_hire") if order == "asc" else -F.col("cost_per_hire")
     best = roi.agg(F.min_by("source_channel", F.struct(F.col("cost_per_hire").isNull(), cost,
                                                        F.col("source_channel"))).alias("best_channel"))
-    funnel = mart_funnel(t)
+    funnel = mart_funnel(t, ordered=False)
     worst = funnel.agg(F.min_by("stage", F.struct(F.col("drop_off_pct").isNull(), -F.col("drop_off_pct"),
                                                   F.col("stage"))).alias("worst_drop_stage"))
     return days.crossJoin(best).crossJoin(worst)
