@@ -3,8 +3,8 @@
 Subword tokenizers first split a text into pre-tokens and then look up the
 pieces of each one alone. Texts are therefore cut at places where every
 supported split pattern ends a pre-token (before white space that follows a
-visible ASCII character, and after an ASCII letter before ASCII punctuation or
-a digit). Each distinct cut-out is tokenized once per worker and its pieces are
+visible character, and after a letter before ASCII punctuation or a digit; only
+ASCII and Latin-1 characters are looked at). Each distinct cut-out is tokenized once per worker and its pieces are
 joined back to every place where it occurs.
 """
 
@@ -19,8 +19,10 @@ from tokenizers import Tokenizer
 
 # Texts are worked on in slices of about this many bytes, and a worker forgets
 # its pieces once it knows this many pre-tokens; both bound memory only.
-SLICE_BYTES = 8 << 20
-KNOWN_PRE_TOKENS = 1_000_000
+SLICE_BYTES = 4 << 20
+KNOWN_PRE_TOKENS = 800_000
+# New pre-tokens are tokenized so many at a time, parted by a special token.
+TOGETHER = 256
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -47,7 +49,9 @@ class PieceTable:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values()).encode()
+        added = self.tokenizer.get_added_tokens_decoder()
+        special = "".join(t.content for t in added.values()).encode()
+        self.parting_id, self.parting = next((i, t.content) for i, t in added.items() if t.special)
         codes = np.arange(256)
         self.space = (codes == 32) | ((codes >= 9) & (codes <= 13))
         self.visible = (codes > 32) & (codes < 127)
@@ -66,7 +70,12 @@ class PieceTable:
         starts = np.zeros(len(data) + 1, bool)
         if len(data):
             before, after = data[:-1], data[1:]
-            starts[1:-1] = (self.space[after] & self.visible[before]) | (self.ends_word[after] & self.letter[before])
+            # Latin-1 letters (and the signs for times and divide) take two bytes, the first of them C3.
+            latin = np.zeros(len(before), bool)
+            latin[1:] = data[:-2] == 0xC3
+            sign = (before == 0x97) | (before == 0xB7)
+            starts[1:-1] = (self.space[after] & (self.visible[before] | latin)) | (
+                self.ends_word[after] & (self.letter[before] | (latin & ~sign)))
         starts[offsets] = True
         return np.flatnonzero(starts)
 
@@ -79,21 +88,36 @@ class PieceTable:
         parts = pa.Array.from_buffers(pa.string(), len(cuts) - 1,
                                       [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
         coded = parts.dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) + len(words) > KNOWN_PRE_TOKENS:
             self.forget()
         known = self.known
         new = [w for w in words if w not in known]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, flat])
-        numbers = np.fromiter((known[w] for w in words), np.int64, len(words))
+            self.learn(new)
+        numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         return numbers[coded.indices.to_numpy()], np.searchsorted(cuts, offsets)
 
+    def learn(self, words: list[str]) -> None:
+        """Tokenize words that are not known yet."""
+        # A word that holds the parting token's own text goes last and alone.
+        words = [w for w in words if self.parting not in w] + (odd := [w for w in words if self.parting in w])
+        plain = words[:len(words) - len(odd)]
+        runs = [self.parting.join(plain[i:i + TOGETHER]) for i in range(0, len(plain), TOGETHER)]
+        lengths, ids = [self.lengths], [self.ids]
+        for at in range(0, len(runs), TOGETHER):
+            for run in self.tokenizer.encode_batch_fast(runs[at:at + TOGETHER], add_special_tokens=False):
+                found = np.array(run.ids + [self.parting_id], np.int32)
+                ends = np.flatnonzero(found == self.parting_id)
+                lengths.append(np.diff(ends, prepend=-1) - 1)
+                ids.append(found[found != self.parting_id])
+        for word in odd:
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32)
+            lengths.append(np.array([len(found)]))
+            ids.append(found)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.lengths, self.ids = np.concatenate(lengths), np.concatenate(ids)
+
     def count(self, texts: pa.LargeStringArray) -> np.ndarray:
         """Number of tokens of each text; no id is laid out."""
         numbers, first = self.look_up(texts)

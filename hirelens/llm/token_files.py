@@ -40,6 +40,14 @@ def _cut_up(data: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
         None, pa.py_buffer((starts * data.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def _joined(values: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Packed numbers of all values end to end, and where each value starts (with the end of the last)."""
+    values = values.cast(pa.large_binary())
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].view(kind)
+    return data, (offsets - offsets[0]) // np.dtype(kind).itemsize
+
+
 def _encode(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """``(doc_id, tokens)`` with the ids as packed unsigned 16- or 32-bit integers, end id included."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,8 +68,7 @@ def _id_counts(tokens: DataFrame, vocabulary: int, width: type) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                total += np.bincount(np.frombuffer(value.as_buffer(), width), minlength=vocabulary)
+            total += np.bincount(_joined(batch.column(0), width)[0], minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -100,10 +107,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, output:
         for batch in batches:
             for row in range(0, len(batch), 512):
                 rows = batch.slice(row, 512)
-                each = [np.frombuffer(v.as_buffer(), width) for v in rows.column(1)]
-                sizes = np.array([len(x) for x in each], np.int64)
-                starts = np.concatenate([[0], np.cumsum(sizes)])
-                words, first, marks, mark = huffman.pack(np.concatenate(each).astype(np.int64), starts, lengths, codes)
+                ids, starts = _joined(rows.column(1), width)
+                sizes = np.diff(starts)
+                words, first, marks, mark = huffman.pack(ids, starts, lengths, codes)
                 part = np.searchsorted(cuts, rows.column(0).fill_null(FIRST_ID).to_numpy(), "right")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part.astype(np.int32)), rows.column(0), pa.array(sizes), _cut_up(words, first), _cut_up(marks, mark)],
