@@ -20,8 +20,9 @@ ANCHOR_BYTES = 100
 SLICE_BYTES = 1 << 20
 # A position takes this many bits beside its hash; texts beyond are worked on in overlapping pieces.
 POSITION_BITS = 24
-# Suffixes are sorted together for about this many bytes of text.
+# Suffixes are sorted together for about this many bytes of text, and at most about this many at a time.
 SORT_BYTES = 4 << 20
+SORT_SUFFIXES = 1 << 20
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -35,15 +36,15 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of all passages in texts that lie end to end.
 
     Every passage (``PASSAGE_BYTES`` from any start) is assigned the leftmost
     smallest-hashed stretch in it, so equal passages have equal anchors at the
     same distance. The passages of one anchor start next to each other. Returns
-    the anchors' hashes and their passages' first and last starts.
+    the anchors' hashes and positions and their passages' first and last starts.
     """
-    hashes, firsts, lasts = [], [], []
+    hashes, places, firsts, lasts = [], [], [], []
     step = (1 << POSITION_BITS) - PASSAGE_BYTES
     for at in range(0, max(0, len(data) - PASSAGE_BYTES + 1), step):
         part = data[at:at + step + PASSAGE_BYTES - 1]
@@ -63,23 +64,24 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
             continue
         new = np.flatnonzero(np.concatenate([[True], (np.diff(starts) > 1) | (np.diff(position[starts]) != 0)]))
         hashes.append(stretch[position[starts[new]]])
+        places.append(position[starts[new]] + at)
         firsts.append(starts[new] + at)
         lasts.append(starts[np.append(new[1:], len(starts)) - 1] + at)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(hashes), np.concatenate(firsts), np.concatenate(lasts)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    return np.concatenate(hashes), np.concatenate(places), np.concatenate(firsts), np.concatenate(lasts)
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in text_slices(batch.column(1), SLICE_BYTES):
             data, offsets = buffers(texts)
-            hashes, first, last = anchors(data, offsets)
+            hashes, place, first, last = anchors(data, offsets)
             at = np.searchsorted(offsets, first, "right") - 1
             ids = batch.column(0).slice(row, len(texts)).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[at]), pa.array(hashes.view(np.int64)), pa.array(first - offsets[at]), pa.array(last - offsets[at])],
-                ["doc_id", "anchor", "first", "last"])
+                [pa.array(ids[at]), pa.array(hashes.view(np.int64)), pa.array((place - first).astype(np.int32)),
+                 pa.array(first - offsets[at]), pa.array(last - offsets[at])], ["doc_id", "anchor", "ahead", "first", "last"])
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +91,9 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             data, found = text.as_py().encode(), found.as_py()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc_id.as_py()] * len(found)), pa.array([x["anchor"] for x in found]),
-                 pa.array([x["first"] for x in found]),
+                 pa.array([x["ahead"] for x in found], pa.int32()), pa.array([x["first"] for x in found]),
                  pa.array([data[x["first"]:x["last"] + PASSAGE_BYTES] for x in found], pa.binary())],
-                ["doc_id", "anchor", "first", "segment"])
+                ["doc_id", "anchor", "ahead", "first", "segment"])
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -131,9 +133,16 @@ def _match_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         data = np.frombuffer(segments.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
         offsets = offsets - offsets[0]
         counts = np.diff(offsets) - PASSAGE_BYTES + 1
-        segment = np.repeat(np.arange(len(counts)), counts)
-        inside = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
-        found = np.flatnonzero(repeated_starts(data, offsets[segment] + inside))
+        segment = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        inside = (np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
+        # Equal passages are equally far ahead of their anchor, so each range of distances is sorted alone.
+        ahead = np.repeat(rows["ahead"].to_numpy(), counts) - inside
+        step = max(1, (PASSAGE_BYTES - ANCHOR_BYTES + 1) * SORT_SUFFIXES // max(1, len(segment)))
+        found = []
+        for low in range(0, PASSAGE_BYTES - ANCHOR_BYTES + 1, step):
+            some = np.flatnonzero((ahead >= low) & (ahead < low + step))
+            found.append(some[repeated_starts(data, offsets[segment[some]] + inside[some])])
+        found = np.sort(np.concatenate(found))
         new = np.flatnonzero(np.concatenate([[True], (np.diff(found) != 1) | (np.diff(segment[found]) != 0)])) if len(found) else found
         begin, end = found[new], found[np.append(new[1:], len(found)) - 1] if len(found) else found
         ids, first = rows["doc_id"].to_numpy(), rows["first"].to_numpy()
@@ -142,19 +151,19 @@ def _match_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              pa.array(first[segment[end]] + inside[end] + PASSAGE_BYTES)], ["doc_id", "start", "end"])
 
     for batch in batches:
+        if not len(batch):
+            continue
         anchor = batch.column(1).to_numpy()
-        # The last anchor may go on in the next batch.
-        whole = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
-        if size >= SORT_BYTES and len(anchor) and (whole or anchor[0] != held[-1].column(1)[-1].as_py()):
-            if anchor[0] == held[-1].column(1)[-1].as_py():
-                whole = int(np.searchsorted(anchor, anchor[0], "right"))
-                held.append(batch.slice(0, whole))
-                batch = batch.slice(whole)
-            yield match()
-            held, size = [], 0
-        if len(batch):
-            held.append(batch)
-            size += batch.nbytes
+        if size >= SORT_BYTES:
+            # An anchor may go on in this batch.
+            rest = int(np.searchsorted(anchor, held[-1].column(1)[-1].as_py(), "right"))
+            if rest < len(anchor):
+                held.append(batch.slice(0, rest))
+                batch = batch.slice(rest)
+                yield match()
+                held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
     if held:
         yield match()
 
@@ -185,8 +194,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     as bytes, null where nothing was removed.
 
     Copies of a whole text are judged once. In the distinct texts every passage
-    has an anchor; only text around anchors that occur twice is shuffled, sorted
-    by suffix and compared. Null texts count as empty. Rows without an id are
+    has an anchor; only text around anchors that occur twice is shuffled, equal
+    stretches of it once, and sorted by suffix and compared. Null texts count as empty. Rows without an id are
     left out; repeated rows are copies. Other columns are ignored.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -195,20 +204,28 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                                                  F.first("n_bytes").alias("n_bytes")), "distinct-texts")
     judged = texts.where(F.col("n_bytes") >= PASSAGE_BYTES)
-    first = docs.join(sized(judged.select("doc_id"), "judged-texts"), "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
-        if digests.count() != digests.select("doc_id").distinct().count() else \
-        docs.join(sized(judged.select("doc_id"), "judged-texts"), "doc_id", "left_semi")
+    first = docs.join(sized(judged.select("doc_id"), "judged-texts"), "doc_id", "left_semi")
 
-    found = stored(first.mapInArrow(_find_anchors, "doc_id long, anchor long, first long, last long"), "anchors")
+    found = stored(first.mapInArrow(_find_anchors, "doc_id long, anchor long, ahead int, first long, last long"), "anchors")
     twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = found.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("found"))
-    segments = first.join(sized(shared, "shared-anchors"), "doc_id").select("doc_id", "text", "found").mapInArrow(
-        _cut_segments, "doc_id long, anchor long, first long, segment binary")
-    stretches = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _match_segments, "doc_id long, start long, end long")
-    stretches = stored(stretches, "repeated-stretches").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    shared = found.join(twice, "anchor").groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "ahead", "first", "last")).alias("found"))
+    segments = first.join(shared, "doc_id").select("doc_id", "text", "found").mapInArrow(
+        _cut_segments, "doc_id long, anchor long, ahead int, first long, segment binary")
+    segments = stored(segments.withColumn("digest", F.unhex(F.md5("segment"))), "shared-segments")
+    # Of equal segments, which are repeated as a whole, one is enough for the others to be compared with.
+    times = segments.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("one"), F.count("*").alias("times"))
+    times = stored(times, "distinct-segments")
+    ones = times.select("one.*").join(segments, ["doc_id", "first"])
+    stretches = ones.select("doc_id", "anchor", "ahead", "first", "segment").repartition("anchor").sortWithinPartitions(
+        "anchor").mapInArrow(_match_segments, "doc_id long, start long, end long")
+    whole = segments.select("doc_id", "first", "digest", F.octet_length("segment").alias("n")).join(
+        times.where("times > 1").select("digest"), "digest").select(
+        "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("n")).alias("end"))
+    stretches = stored(stretches.unionByName(whole), "repeated-stretches").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end")).alias("found"))
     alone = stretches.join(texts.where("copies = 1").select("doc_id"), "doc_id", "left_semi")
-    cut = docs.join(sized(alone, "texts-to-cut"), "doc_id").select("doc_id", "text", "found").mapInArrow(
+    cut = docs.join(alone, "doc_id").select("doc_id", "text", "found").mapInArrow(
         _keep_rest, "doc_id long, n_removed long, n_spans long, kept binary")
 
     copied = (F.col("copies") > 1) & (F.col("n_bytes") >= PASSAGE_BYTES)
