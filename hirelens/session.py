@@ -7,13 +7,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution with
-# partition coalescing and skew-join splitting.
+# partition coalescing and skew-join splitting, and batches to Python that stay
+# small where rows hold long texts.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
