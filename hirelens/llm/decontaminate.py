@@ -47,7 +47,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
     and empty texts contain nothing. Repeated rows of a document or an item
     give one result per pair of ids. Other columns are ignored.
     """
-    items = items.select("item_id", _words(F.col("text")).alias("words")).select(
+    items = stored(items.select("item_id", _words(F.col("text")).alias("words")), "benchmark-words").select(
         "item_id", F.array_distinct(_shingles("words", lambda *w: F.concat_ws(" ", *w))).alias("item"))
     items = stored(items.where(F.size("item") > 0), "benchmark-items")
     hashes = F.array_sort(F.transform("item", lambda s: F.xxhash64(s)))
@@ -59,8 +59,9 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
     candidates = sized(own.join(sized(sketches, "benchmark-sketches"), "hash").select("doc_id", "item_id").distinct(),
                        "benchmark-candidates")
 
-    texts = docs.join(candidates, "doc_id").select("doc_id", "item_id", _words(F.col("text")).alias("words")).select(
-        "doc_id", "item_id", _shingles("words", lambda *w: F.concat_ws(" ", *w)).alias("own"))
+    # Written out, or the filter below would split the text again for every shingle.
+    texts = stored(docs.join(candidates, "doc_id").select("doc_id", "item_id", _words(F.col("text")).alias("words")),
+                   "candidate-texts").select("doc_id", "item_id", _shingles("words", lambda *w: F.concat_ws(" ", *w)).alias("own"))
     shared = texts.join(items, "item_id").select(
         "doc_id", "item_id", F.size("item").alias("item_shingles"),
         F.size(F.array_intersect("item", "own")).alias("shared_shingles"))

@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 # Texts are worked on in slices of about this many bytes, and a worker forgets
 # its pieces once it knows this many pre-tokens; both bound memory only.
-SLICE_BYTES = 4 << 20
-KNOWN_PRE_TOKENS = 800_000
+SLICE_BYTES = 2 << 20
+KNOWN_PRE_TOKENS = 500_000
 # New pre-tokens are tokenized so many at a time, parted by a special token.
 TOGETHER = 256
 

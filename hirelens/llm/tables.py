@@ -7,12 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.session import checkpoint_dir
+from hirelens.session import checkpoint_dir, configure
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table stored at ``<location>/<name>.parquet`` (a file or a folder of parts)."""
-    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+    return configure(spark).read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
 def work_path(spark: SparkSession, name: str) -> str:

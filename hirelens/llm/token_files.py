@@ -66,6 +66,8 @@ def _encode(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 def _id_counts(tokens: DataFrame, vocabulary: int, width: type) -> np.ndarray:
     """How often each id occurs in the whole corpus; at most one row per id reaches the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The workers that tokenized can let their pre-tokens go.
+        piece_table.cache_clear()
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
             total += np.bincount(_joined(batch.column(0), width)[0], minlength=vocabulary)
