@@ -435,25 +435,25 @@ def classification_report(spark: SparkSession, location: str) -> DataFrame:
 
 def stage_event_stream_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Stream the stage-event files of ``location`` into an append-only table of distinct events."""
-    events = feeds.stage_event_stream(spark, location, glob="stage_events.parquet")
+    events = feeds.stage_event_stream(spark, *feeds.table_files(spark, location, "stage_events"))
     return stage_feed.stage_event_stream_load(spark, events, _out(spark, "stage_event_stream_load", output, location))
 
 
 def weekly_funnel_stream(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Stream the stage-event files of ``location`` into weekly stage counts."""
-    events = feeds.stage_event_stream(spark, location, glob="stage_events.parquet")
+    events = feeds.stage_event_stream(spark, *feeds.table_files(spark, location, "stage_events"))
     return stage_feed.weekly_funnel_stream(spark, events, _out(spark, "weekly_funnel_stream", output, location))
 
 
 def slow_role_alerts(spark: SparkSession, location: str, output: str | None = None, days: int = 60) -> DataFrame:
     """Stream the stage-event files of ``location`` and raise slow-vacancy alerts."""
-    events = feeds.stage_event_stream(spark, location, glob="stage_events.parquet")
+    events = feeds.stage_event_stream(spark, *feeds.table_files(spark, location, "stage_events"))
     return alerts.slow_role_alerts(spark, events, _t(spark, location).vacancies,
-                                   _out(spark, "slow_role_alerts", output, location), days)
+                                   _out(spark, f"slow_role_alerts/days={days}", output, location), days)
 
 
 def candidate_upsert_stream(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Stream the candidate change files of ``location`` onto the candidate table."""
-    changes = feeds.candidate_update_stream(spark, location, glob="candidate_updates.parquet")
+    changes = feeds.candidate_update_stream(spark, *feeds.table_files(spark, location, "candidate_updates"))
     return candidate_feed.candidate_upsert_stream(spark, _t(spark, location).candidates, changes,
                                                   _out(spark, "candidate_upsert_stream", output, location))

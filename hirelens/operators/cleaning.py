@@ -83,4 +83,5 @@ def clean_candidates(candidates: DataFrame) -> DataFrame:
     df = normalise_channels(candidates.select(*CANDIDATE_COLUMNS))
     df = impute_median(df, "years_experience", "exp_imputed")
     df = impute_group_median(df, "expected_salary", "source_channel", "salary_imputed")
-    return dedupe_candidates(df, keep=["exp_imputed", "salary_imputed"])
+    # The medians' join may leave rows dealt by channel; records are compared over all tasks.
+    return dedupe_candidates(df.repartition(*CONTENT_COLUMNS), keep=["exp_imputed", "salary_imputed"])

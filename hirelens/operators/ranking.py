@@ -31,13 +31,15 @@ def running_totals(
     Rows must be unique per (``groups``, ``order_col``, ``tiebreak``): to
     count rows tied on ``order_col`` together, pre-aggregate them first.
     "Before" means a greater ``order_col`` when ``descending``; ``tiebreak``
-    columns order rows with equal ``order_col`` (ascending).
+    columns order rows with equal ``order_col`` (ascending). There should be
+    few groups: one row for each, and one for each of its buckets, is sent to
+    all tasks, so that no task gets a whole group.
     """
     groups = list(groups)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*groups).agg(F.percentile_approx(order_col, probs, 10 * n_buckets).alias("_bounds"))
     bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order_col)))
-    keyed = df.join(bounds, groups, "inner") if groups else df.crossJoin(bounds)
+    keyed = df.join(F.broadcast(bounds), groups, "inner") if groups else df.crossJoin(bounds)
     keyed = keyed.withColumn("_bucket", bucket).drop("_bounds")
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     totals = keyed.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias("_t_" + v) for v in values])
@@ -47,5 +49,5 @@ def running_totals(
     within = Window.partitionBy(*groups, "_bucket").orderBy(
         F.col(order_col).desc() if descending else F.col(order_col).asc(), *tiebreak
     ).rowsBetween(Window.unboundedPreceding, 0)
-    out = keyed.join(offsets, [*groups, "_bucket"])
+    out = keyed.join(F.broadcast(offsets), [*groups, "_bucket"])
     return out.select(*df.columns, *[(F.col("_o_" + v) + F.sum(v).over(within)).alias("cum_" + v) for v in values])

@@ -74,11 +74,27 @@ def encode_features(features: DataFrame, levels: dict[str, list[str]] | None = N
 
 
 def encoded_columns(features: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
-    """``encode_features`` with each column named after its feature (names may repeat up to case)."""
+    """``encode_features`` with each column named after its feature.
+
+    Of features that differ only in case, which column names can't, the second
+    and later ones are numbered: ``source_channel_career fair``,
+    ``source_channel_CAREER FAIR_2``.
+    """
     levels = category_levels(features) if levels is None else levels
-    names = feature_names(levels)
-    enc = encode_features(features, levels)
-    return enc.toDF("candidate_id", "placed", *names)
+    return encode_features(features, levels).toDF("candidate_id", "placed", *column_names(feature_names(levels)))
+
+
+def column_names(names: list[str]) -> list[str]:
+    """``names``, numbered where needed so that no two are equal up to case."""
+    taken, out = set(), []
+    for name in names:
+        unique, n = name, 1
+        while unique.lower() in taken:
+            n += 1
+            unique = f"{name}_{n}"
+        taken.add(unique.lower())
+        out.append(unique)
+    return out
 
 
 def scaling(encoded: DataFrame, names: list[str]) -> DataFrame:

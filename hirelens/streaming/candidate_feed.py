@@ -80,10 +80,13 @@ def candidate_upsert_stream(spark: SparkSession, candidates: DataFrame, changes:
         buckets = [r[0] for r in keyed.select("bucket").distinct().collect()]
         if not buckets:
             return
-        current = read_dataset(spark, table).where(F.col("bucket").isin(buckets))
-        merged = merge_changes(current, keyed.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
         staged = f"{base}/_staged/batch={batch_id}"
-        write_dataset(merged, staged)
+        # A complete staged copy means that publishing it was interrupted: buckets may be missing from the table.
+        if not _exists(spark, f"{staged}_complete"):
+            current = read_dataset(spark, table).where(F.col("bucket").isin(buckets))
+            merged = merge_changes(current, keyed.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
+            write_dataset(merged, staged)
+            write_dataset(spark.createDataFrame([(True,)], "complete boolean"), f"{staged}_complete")
         (read_dataset(spark, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table))
 

@@ -91,10 +91,12 @@ def test_encoding_round_trips_to_levels(spark, scale):
     assert enc.index.tolist() == features.index.tolist()
     assert np.allclose(enc["years_experience"], features["years_experience"])
     assert np.allclose(enc["salary_gap"], features["salary_gap"])
+    assert len({name.lower() for name in enc.columns}) == len(enc.columns)
+    at = 3  # after placed and the two numeric features
     for c in ["source_channel", "recruiter"]:
         levels = sorted(features[c].unique())
-        dummies = [f"{c}_{lvl}" for lvl in levels[1:]]
-        block = enc[dummies].to_numpy()
+        block = enc.iloc[:, at:at + len(levels) - 1].to_numpy()
+        at += len(levels) - 1
         assert set(np.unique(block)) <= {0.0, 1.0}
         assert (block.sum(axis=1) <= 1).all()
         decoded = [levels[0] if row.sum() == 0 else levels[1 + int(row.argmax())] for row in block]

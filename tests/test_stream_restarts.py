@@ -9,11 +9,13 @@ it maintains must equal what the batch SQL gives over the whole feed.
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from hirelens import jobs
 from hirelens.plans.sql import oracle_queries
 from hirelens.sources.tables import load_tables
 from hirelens.sources.sinks import read_dataset
@@ -95,3 +97,35 @@ def test_slow_role_alerts_emit_once_across_restarts(spark, tmp_path, scale):
     assert_same_rows(result, folder, SQL["slow_role_alerts"])
     emitted = read_dataset(spark, f"{out}/alerts")
     assert emitted.count() == emitted.select("role_id").distinct().count()
+
+
+def _as_folder(spark, source, target, table):
+    """Store ``table`` as a folder of several part files and all other tables as they are."""
+    os.makedirs(target)
+    for name in os.listdir(source):
+        if name == f"{table}.parquet":
+            spark.read.parquet(f"{source}/{name}").repartition(3).write.parquet(f"{target}/{name}")
+        else:
+            os.symlink(f"{source}/{name}", f"{target}/{name}")
+    return str(target)
+
+
+@pytest.mark.parametrize("job, table", [("candidate_upsert_stream", "candidate_updates"), ("slow_role_alerts", "stage_events"),
+                                        ("weekly_funnel_stream", "stage_events")])
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path, job, table):
+    source = data_dir("sf0.001")
+    parts = _as_folder(spark, source, tmp_path / "parts", table)
+    one = getattr(jobs, job)(spark, source, str(tmp_path / "one")).toPandas()
+    many = getattr(jobs, job)(spark, parts, str(tmp_path / "many")).toPandas()
+    assert len(one) and sorted(map(str, one.values.tolist())) == sorted(map(str, many.values.tolist()))
+
+
+def test_interrupted_publication_is_repeated_from_the_staged_copy(spark, tmp_path):
+    out = tmp_path / "upsert"
+    expected = jobs.candidate_upsert_stream(spark, data_dir("sf0.001"), str(out)).toPandas()
+    # The state after a stop between deleting and renaming a bucket: it is gone and the batch is not committed.
+    shutil.rmtree(out / "candidates" / "bucket=5")
+    for name in os.listdir(out / "_checkpoint" / "commits"):
+        os.remove(out / "_checkpoint" / "commits" / name)
+    again = jobs.candidate_upsert_stream(spark, data_dir("sf0.001"), str(out)).toPandas()
+    assert sorted(map(str, again.values.tolist())) == sorted(map(str, expected.values.tolist()))
