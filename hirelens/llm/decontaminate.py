@@ -54,8 +54,9 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
     sketches = items.select("item_id", F.explode(F.slice(hashes, F.lit(1), _sketch_size(F.size("item"), containment))).alias("hash"))
 
     docs = docs.select("doc_id", "text")
+    # The outer form, as a plain explode adds a filter that splits the text again for every shingle.
     own = docs.select("doc_id", _words(F.col("text")).alias("words")).select(
-        "doc_id", F.explode(_shingles("words", lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("hash"))
+        "doc_id", F.explode_outer(_shingles("words", lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("hash"))
     candidates = sized(own.join(sized(sketches, "benchmark-sketches"), "hash").select("doc_id", "item_id").distinct(),
                        "benchmark-candidates")
 
