@@ -8,7 +8,7 @@ from hirelens.schemas import CANDIDATE_UPDATES, STAGE_EVENTS
 
 
 # Data a micro-batch takes at most, so that batches grow with the files and not their number.
-BATCH_BYTES = "16g"
+BATCH_BYTES = 16 << 30
 
 
 def _file_stream(spark: SparkSession, folder: str, schema, glob: str, max_files: int | None) -> DataFrame:
