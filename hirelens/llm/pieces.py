@@ -11,6 +11,7 @@ joined back to every place where it occurs.
 from __future__ import annotations
 
 import functools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 # Texts are worked on in slices of about this many bytes, and a worker forgets
 # its pieces once it knows this many pre-tokens; both bound memory only.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 KNOWN_PRE_TOKENS = 500_000
 # New pre-tokens are tokenized so many at a time, parted by a special token.
 TOGETHER = 256
@@ -48,6 +49,8 @@ class PieceTable:
     """Ids of every pre-token met so far, for one tokenizer."""
 
     def __init__(self, definition: str):
+        # Tasks already keep all cores busy, and every thread of the tokenizer would hold memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         added = self.tokenizer.get_added_tokens_decoder()
         special = "".join(t.content for t in added.values()).encode()
@@ -105,12 +108,12 @@ class PieceTable:
         plain = words[:len(words) - len(odd)]
         runs = [self.parting.join(plain[i:i + TOGETHER]) for i in range(0, len(plain), TOGETHER)]
         lengths, ids = [self.lengths], [self.ids]
-        for at in range(0, len(runs), TOGETHER):
-            for run in self.tokenizer.encode_batch_fast(runs[at:at + TOGETHER], add_special_tokens=False):
-                found = np.array(run.ids + [self.parting_id], np.int32)
-                ends = np.flatnonzero(found == self.parting_id)
-                lengths.append(np.diff(ends, prepend=-1) - 1)
-                ids.append(found[found != self.parting_id])
+        for run in runs:
+            encoded = self.tokenizer.encode_batch_fast([run], add_special_tokens=False)[0]
+            found = np.array(encoded.ids + [self.parting_id], np.int32)
+            ends = np.flatnonzero(found == self.parting_id)
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+            ids.append(found[found != self.parting_id])
         for word in odd:
             found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32)
             lengths.append(np.array([len(found)]))
