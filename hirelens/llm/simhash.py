@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +19,27 @@ SEED = 42
 HASHES_AT_ONCE = 1 << 16
 
 
-def fingerprint(text: str | None, shingle_words: int) -> int:
-    """Bit ``i`` is set if it is set in over half of the text's word-shingle hashes (XXH64, seed 42)."""
+def bit_counts(text: str | None, shingle_words: int) -> tuple[np.ndarray, int]:
+    """How many of the text's word-shingle hashes (XXH64, seed 42) have each bit set, highest bit first, and their number."""
+    votes = np.zeros(64, np.int64)
     words = (text or "").encode().lower().split()
     if not words:
-        return 0
+        return votes, 0
     joined = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])
     n = max(1, len(words) - shingle_words + 1)
     spans = zip(starts[:n].tolist(), ends[-n:].tolist())
     digest = xxhash.xxh64_intdigest
-    votes = np.zeros(64, np.int64)
     for _ in range(0, n, HASHES_AT_ONCE):
-        hashes = np.array([digest(joined[a:b], SEED) for (a, b), _ in zip(spans, range(HASHES_AT_ONCE))], ">u8")
+        hashes = np.array([digest(joined[a:b], SEED) for a, b in islice(spans, HASHES_AT_ONCE)], ">u8")
         votes += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    return votes, n
+
+
+def fingerprint(text: str | None, shingle_words: int) -> int:
+    """Bit ``i`` is set if it is set in over half of the text's word-shingle hashes."""
+    votes, n = bit_counts(text, shingle_words)
     return int(np.packbits(votes * 2 > n).view(">i8")[0])
 
 

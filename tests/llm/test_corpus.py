@@ -88,6 +88,14 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     assert got == {i: (prints[i], groups[i]) for i in texts}
 
 
+def test_every_shingle_of_a_long_text_is_counted():
+    words = prose(4, 2 * simhash.HASHES_AT_ONCE + 100).encode().split()
+    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[i:i + 3]), 42) for i in range(len(words) - 2)], np.uint64)
+    votes, n = simhash.bit_counts(b" ".join(words).decode(), 3)
+    assert n == len(hashes)
+    assert votes.tolist() == [int((hashes >> np.uint64(b) & np.uint64(1)).sum()) for b in reversed(range(64))]
+
+
 def test_close_pairs_equal_all_pairs(spark):
     rng = random.Random(5)
     base = [rng.getrandbits(64) for _ in range(30)]
