@@ -45,29 +45,33 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
 
     Items of fewer than five words have no shingle and are never found; null
     and empty texts contain nothing. Repeated rows of a document or an item
-    give one result per pair of ids. Other columns are ignored.
+    give one result per pair of ids. Items without an id are found like others,
+    with one result for each different text. Other columns are ignored.
     """
     items = stored(items.select("item_id", _words(F.col("text")).alias("words")), "benchmark-words").select(
         "item_id", F.array_distinct(_shingles("words", lambda *w: F.concat_ws(" ", *w))).alias("item"))
-    items = stored(items.where(F.size("item") > 0), "benchmark-items")
+    # Items are matched by a key of their text, as ids may be missing.
+    items = stored(items.where(F.size("item") > 0).withColumn("key", F.xxhash64("item")), "benchmark-items")
     hashes = F.array_sort(F.transform("item", lambda s: F.xxhash64(s)))
-    sketches = items.select("item_id", F.explode(F.slice(hashes, F.lit(1), _sketch_size(F.size("item"), containment))).alias("hash"))
+    sketches = items.select(
+        "key", F.explode(F.slice(hashes, F.lit(1), _sketch_size(F.size("item"), containment))).alias("hash")).distinct()
 
     docs = docs.select("doc_id", "text")
     # The outer form, as a plain explode adds a filter that splits the text again for every shingle.
     own = docs.select("doc_id", _words(F.col("text")).alias("words")).select(
         "doc_id", F.explode_outer(_shingles("words", lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("hash"))
-    candidates = sized(own.join(sized(sketches, "benchmark-sketches"), "hash").select("doc_id", "item_id").distinct(),
+    candidates = sized(own.join(sized(sketches, "benchmark-sketches"), "hash").select("doc_id", "key").distinct(),
                        "benchmark-candidates")
 
     # Written out, or the filter below would split the text again for every shingle.
-    texts = stored(docs.join(candidates, "doc_id").select("doc_id", "item_id", _words(F.col("text")).alias("words")),
-                   "candidate-texts").select("doc_id", "item_id", _shingles("words", lambda *w: F.concat_ws(" ", *w)).alias("own"))
-    shared = texts.join(items, "item_id").select(
-        "doc_id", "item_id", F.size("item").alias("item_shingles"),
+    texts = stored(docs.join(candidates, "doc_id").select("doc_id", "key", _words(F.col("text")).alias("words")),
+                   "candidate-texts").select("doc_id", "key", _shingles("words", lambda *w: F.concat_ws(" ", *w)).alias("own"))
+    shared = texts.join(items, "key").select(
+        "doc_id", "item_id", F.when(F.col("item_id").isNull(), F.col("key")).alias("unnamed"), F.size("item").alias("item_shingles"),
         F.size(F.array_intersect("item", "own")).alias("shared_shingles"))
     share = F.col("shared_shingles") / F.col("item_shingles")
-    return shared.withColumn("containment", share).where(share >= containment - 1e-9).dropDuplicates(["doc_id", "item_id"])
+    return shared.withColumn("containment", share).where(share >= containment - 1e-9).dropDuplicates(
+        ["doc_id", "item_id", "unnamed"]).drop("unnamed")
 
 
 def contaminated_documents(spark: SparkSession, location: str) -> DataFrame:

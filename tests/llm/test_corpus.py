@@ -134,6 +134,15 @@ def test_contained_items_equal_brute_force(spark, odd_docs):
     assert {(r.doc_id, r.item_id) for r in found} == want and want
 
 
+def test_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, prose(2, 60) + " " + prose(3, 60)), (2, prose(4, 60)), (3, prose(5, 60))], "doc_id long, text string")
+    items = spark.createDataFrame([(None, prose(2, 40)), (None, prose(2, 40)), (None, prose(3, 30)), (7, prose(4, 40)), (8, prose(4, 40))],
+                                  "item_id long, text string")
+    found = decontaminate.contained_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id or 0, r.item_shingles) for r in found) == [(1, 0, 26), (1, 0, 36), (2, 7, 36), (2, 8, 36)]
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [3]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_mix_meets_its_targets(spark, scale):
     rows = mixing.mixed_documents(spark, data_dir(scale)).toPandas()
