@@ -24,6 +24,10 @@ SLOPE = 5.0
 # The threshold is no lower: an expression is toxic only if it is e times likelier there.
 LEAST_RATIO = 1.0
 SLICE_BYTES = 1 << 20
+# Near copies agree on their smallest word-pair hash under each of this many hash functions.
+MINIMA = 4
+# Far apart in all bits, so that the hash functions are independent.
+STEP = 0x9E3779B97F4A7C15
 
 _codes = np.arange(256)
 LOWER = (_codes + 32 * ((_codes >= 65) & (_codes <= 90))).astype(np.uint8)
@@ -67,13 +71,25 @@ class ToxicityModel:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """One document of each set that shares its smallest word-pair hash, as near copies almost always do."""
+    """One document of each set that agrees on all of its ``MINIMA`` smallest word-pair hashes.
+
+    Two documents with a share ``s`` of their pairs in common do so with
+    probability ``s ** MINIMA``: most near copies, but hardly ever documents that
+    only have a phrase in common.
+    """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_slices(batch.column(1), SLICE_BYTES):
                 words, first = word_hashes(texts)
-                pairs = np.append(mixed_bits(words * np.uint64(3) + np.append(words[1:], words[:1])), np.uint64(0))
-                least = np.where(np.diff(first) > 0, np.minimum.reduceat(pairs, first[:-1]), 0).astype(np.uint64)
+                filled = np.diff(first) > 0
+                after = np.append(words, np.uint64(0))[1:]
+                after[first[1:][filled] - 1] = 0
+                pairs = mixed_bits(words * np.uint64(3) + after)
+                least = np.zeros(len(texts), np.uint64)
+                for k in range(1, MINIMA + 1):
+                    hashes = np.append(mixed_bits(pairs + np.uint64(k * STEP % 2 ** 64)), np.uint64(2 ** 64 - 1))
+                    smallest = np.where(filled, np.minimum.reduceat(hashes, first[:-1]), np.uint64(0))
+                    least = mixed_bits(least * np.uint64(3) + smallest)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(texts)), texts.cast(pa.string()), batch.column(2).slice(row, len(texts)),
                      pa.array(least.view(np.int64))], ["doc_id", "text", "label", "sketch"])

@@ -185,6 +185,12 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert len(copies) > 5 and copies == list(range(100, 100 + len(copies)))
 
 
+def test_only_near_copies_are_merged_for_training(spark):
+    texts = ["same phrase " + prose(i, 4) for i in range(40)] + [prose(50, 300)] * 3
+    sample = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, label int")
+    assert sorted(r.doc_id for r in toxicity._without_copies(sample).collect()) == list(range(41))
+
+
 def test_classifiers_on_held_out_documents(spark):
     labels = read_table(spark, data_dir("sf0.1"), "labels").toPandas()
     for found, label, least in ((toxicity.document_toxicity, "toxic", 0.95), (quality.document_quality, "quality", 0.97)):
