@@ -28,6 +28,8 @@ SLICE_BYTES = 1 << 20
 MINIMA = 4
 # Far apart in all bits, so that the hash functions are independent.
 STEP = 0x9E3779B97F4A7C15
+# Word pairs that a task gathers before it passes on the distinct ones.
+PAIRS_HELD = 1 << 21
 
 _codes = np.arange(256)
 LOWER = (_codes + 32 * ((_codes >= 65) & (_codes <= 90))).astype(np.uint8)
@@ -116,6 +118,42 @@ def _contexts(sample: DataFrame) -> DataFrame:
                                                F.sum(1 - F.col("label")).cast("double").alias("ordinary"))
 
 
+def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
+    """Number of distinct predecessors in all of ``docs``: of each of the sorted ``known`` word hashes, and of all words together.
+
+    A pair of words is one long, to keep the shuffle small: for known words their
+    place and as many bits of the predecessor's hash as are left, for others a
+    negative hash of both.
+    """
+    free = 63 - len(known).bit_length()
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for _, texts in text_slices(batch.column(0), SLICE_BYTES):
+                words, first = word_hashes(texts)
+                before = np.append(np.uint64(0), words)[:-1]
+                before[first[:-1][np.diff(first) > 0]] = 0
+                place = np.searchsorted(known, words)
+                found = (np.append(known, np.uint64(0))[place] == words) & (place < len(known))
+                of_known = place.astype(np.uint64) << np.uint64(free) | mixed_bits(before) >> np.uint64(64 - free)
+                of_other = mixed_bits(before * np.uint64(3) + words) | np.uint64(1 << 63)
+                held.append(np.unique(np.where(found, of_known, of_other)))
+                size += len(held[-1])
+                if size >= PAIRS_HELD:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(held)).view(np.int64))], ["pair"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(held)).view(np.int64))], ["pair"])
+
+    place = F.when(F.col("pair") >= 0, F.shiftright("pair", free)).otherwise(-1)
+    rows = docs.select("text").mapInArrow(pairs, "pair long").distinct().groupBy(place.alias("place")).count().toPandas()
+    counts = np.zeros(len(known), np.int64)
+    of_known = rows[rows["place"] >= 0]
+    counts[of_known["place"].to_numpy()] = of_known["count"].to_numpy()
+    return counts, int(rows["count"].sum())
+
+
 def fit(docs: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel:
     """Learn from labelled documents (label 1: toxic) that are not ``held_out``.
 
@@ -137,7 +175,8 @@ def fit(docs: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel:
     known = words.where(F.greatest("toxic", "ordinary") > DISCOUNT).toPandas()
     words.unpersist()
     known = known.assign(word=known["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-    shared = (known["toxic"] + known["ordinary"]) / (sums[0] + sums[1])
+    contexts, total_contexts = _shared_contexts(docs, known["word"].to_numpy())
+    shared = contexts / total_contexts
     rest = [1 - sums[2] / sums[0], 1 - sums[3] / sums[1]]
     likely = [np.maximum(known[c] - DISCOUNT, 0) / total + left * shared
               for c, total, left in zip(("toxic", "ordinary"), sums, rest)]

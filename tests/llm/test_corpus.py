@@ -191,6 +191,20 @@ def test_only_near_copies_are_merged_for_training(spark):
     assert sorted(r.doc_id for r in toxicity._without_copies(sample).collect()) == list(range(41))
 
 
+def test_shared_word_contexts_come_from_all_documents(spark):
+    texts = [prose(i, 6) + " zurk " + prose(i + 100, 6) if i % 2 else prose(i, 12) for i in range(120)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, toxic int")
+    more = texts + [" zurk ".join(WORDS), None, ""]
+    models = [toxicity.fit(spark.createDataFrame(list(enumerate(t)), "doc_id long, text string"), labels, neighbours.F.lit(False))
+              for t in (texts, more)]
+    assert models[1].ratios.max() < models[0].ratios.max()
+
+    pairs = {p for t in more for w in [(t or "").split()] for p in zip([None] + w, w)}
+    known = np.sort(toxicity.word_hashes(toxicity.pa.array(["zurk"], toxicity.pa.large_string()))[0])
+    counts, total = toxicity._shared_contexts(spark.createDataFrame(list(enumerate(more)), "doc_id long, text string"), known)
+    assert (counts.tolist(), total) == ([sum(w == "zurk" for _, w in pairs)], len(pairs))
+
+
 def test_classifiers_on_held_out_documents(spark):
     labels = read_table(spark, data_dir("sf0.1"), "labels").toPandas()
     for found, label, least in ((toxicity.document_toxicity, "toxic", 0.95), (quality.document_quality, "quality", 0.97)):
