@@ -15,7 +15,7 @@ from hirelens.llm.pieces import buffers, text_slices
 from hirelens.llm.tables import read_table
 from hirelens.llm.toxicity import word_hashes
 
-# At most about this many labelled documents vote; their vectors go to every task.
+# About so many labelled documents vote at most; their vectors go to every task.
 VOTERS = 4_000
 DIMENSIONS = 32
 NEIGHBOURS = 10
@@ -24,9 +24,15 @@ SHARPNESS = 4
 SLICE_BYTES = 1 << 20
 BLOCK = 512
 
-# Terms are pairs of neighbouring bytes, hashed, and words that repeat the word before them.
+# Cosines that differ by less than this are ties.
+TIE = 1e-6
+# Rounds of subspace iteration, and directions carried along beyond those kept.
+ITERATIONS = 20
+SPARE = 16
+
+# Terms are pairs of neighbouring bytes, hashed, and words that repeat the word before them, which weigh more.
 PAIR_TERMS = 4096
-REPEAT_TERMS = 8
+REPEAT_WEIGHT = 8 ** 0.5
 PAIR_TERM = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)) >> np.uint64(20)).astype(np.int64)
 
 
@@ -36,12 +42,12 @@ def term_weights(texts: pa.LargeStringArray) -> np.ndarray:
     pairs = PAIR_TERM[(data[:-1].astype(np.int64) << 8) | data[1:]]
     words, first = word_hashes(texts)
     again = np.concatenate([[0], np.cumsum(words[1:] == words[:-1])]) if len(words) else np.zeros(1, np.int64)
-    counts = np.zeros((len(texts), PAIR_TERMS + REPEAT_TERMS), np.float32)
+    counts = np.zeros((len(texts), PAIR_TERMS + 1), np.float32)
     for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
         if end - start > 1:
             counts[i, :PAIR_TERMS] = np.bincount(pairs[start:end - 1], minlength=PAIR_TERMS)
         if first[i + 1] - first[i] > 1:
-            counts[i, PAIR_TERMS:] = again[first[i + 1] - 1] - again[first[i]]
+            counts[i, PAIR_TERMS] = again[first[i + 1] - 1] - again[first[i]]
     return np.log1p(counts)
 
 
@@ -64,14 +70,30 @@ class QualityModel:
         scores, k = [], min(NEIGHBOURS, len(self.labels))
         for row in range(0, len(texts), BLOCK):
             cosines = _unit(term_weights(texts.slice(row, BLOCK)) @ self.projection) @ self.voters.T
-            nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-            votes = np.maximum(np.take_along_axis(cosines, nearest, 1), 0) ** SHARPNESS + 1e-9
-            scores.append((votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1))
+            last = np.partition(cosines, -k, axis=1)[:, -k, None]
+            votes = np.where(cosines >= last - TIE, np.maximum(cosines, 0) ** SHARPNESS + 1e-9, 0)
+            scores.append(votes @ self.labels / votes.sum(axis=1))
         return np.clip(np.concatenate(scores), 0, 1).astype(np.float64)
 
 
-def fit(docs: DataFrame, labels: DataFrame, held_out: Column) -> QualityModel:
-    """Latent-semantic vectors of a bounded sample of labelled documents that are not ``held_out``.
+def main_directions(terms: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The directions in which weighted unit rows of ``terms`` extend most, by subspace iteration over blocks of rows."""
+    def image(directions: np.ndarray) -> np.ndarray:
+        total = np.zeros_like(directions)
+        for row in range(0, len(terms), BLOCK):
+            unit = _unit(terms[row:row + BLOCK] * weights)
+            total += unit.T @ (unit @ directions)
+        return total
+
+    directions = np.random.default_rng(0).standard_normal((terms.shape[1], count + SPARE)).astype(np.float32)
+    for _ in range(ITERATIONS):
+        directions = np.linalg.qr(image(directions))[0]
+    _, turned = np.linalg.eigh(directions.T @ image(directions))
+    return directions @ turned[:, -count:]
+
+
+def fit(docs: DataFrame, labels: DataFrame, held_out: Column, voters: int = VOTERS) -> QualityModel:
+    """Latent-semantic vectors of about ``voters`` labelled documents that are not ``held_out``.
 
     The sample's terms are weighted by rarity and projected to the directions
     in which it varies most. Without labelled documents every score is 0.
@@ -83,25 +105,26 @@ def fit(docs: DataFrame, labels: DataFrame, held_out: Column) -> QualityModel:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), pa.array(rows, pa.binary()),
                                                   batch.column(2).slice(row, len(texts))], ["doc_id", "terms", "label"])
 
-    sample = training_sample(docs, labels, "quality", held_out, VOTERS)
+    sample = training_sample(docs, labels, "quality", held_out, voters)
     rows = sample.select(F.col("doc_id").cast("long"), "text", F.col("label").cast("int")).mapInArrow(
         weigh, "doc_id long, terms binary, label int").toPandas().sort_values("doc_id")
     if rows.empty:
         return QualityModel(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0))
-    terms = np.stack([np.frombuffer(t, np.float16) for t in rows["terms"]]).astype(np.float32)
-    seen = (terms > 0).sum(axis=0)
+    terms = np.stack([np.frombuffer(t, np.float16) for t in rows["terms"]])
+    seen = np.count_nonzero(terms, axis=0)
     rarity = np.where(seen > 1, np.log((1 + len(terms)) / (1 + seen)) + 0.1, 0).astype(np.float32)
-    unit = _unit(terms * rarity)
-    _, directions = np.linalg.eigh(unit.T @ unit)
-    projection = rarity[:, None] * directions[:, -DIMENSIONS:]
-    return QualityModel(projection.astype(np.float32), _unit(terms @ projection).astype(np.float32), rows["label"].to_numpy())
+    rarity[PAIR_TERMS] *= REPEAT_WEIGHT
+    projection = rarity[:, None] * main_directions(terms, rarity, DIMENSIONS)
+    vectors = [_unit(terms[row:row + BLOCK].astype(np.float32) @ projection) for row in range(0, len(terms), BLOCK)]
+    return QualityModel(projection, np.concatenate(vectors), rows["label"].to_numpy())
 
 
 def quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score)`` for every document: 1 if all similar labelled documents are good.
 
     Each whole text is compared with every labelled vector, block by block.
-    Null and empty texts have no similar document, so the votes count equally.
+    Documents as near as the last of the neighbours vote too. Null and empty
+    texts have no similar document: all votes count equally.
     Repeated rows score alike; an empty table gives an empty result; other
     columns are ignored.
     """
