@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import cleaning, enrich
 from hirelens.plans import (
+    applications,
     approx,
     changes,
     dashboard,
@@ -31,11 +32,12 @@ from hirelens.plans import (
     roi,
     time_to_fill,
 )
+from hirelens.schemas import DEFAULT_AS_OF
 from hirelens.session import checkpoint_dir
 from hirelens.sources import ingest
 from hirelens.sources.sinks import read_dataset, write_dataset
 from hirelens.sources.tables import load_tables
-from hirelens.streaming import alerts, candidate_feed, feeds, stage_feed
+from hirelens.streaming import alerts, candidate_feed, feeds, stage_feed, weekly_roi
 
 RAW_TABLES = ["hiring_firms", "vacancies", "candidates", "stage_events", "channel_costs",
               "candidate_updates", "placement_scores"]
@@ -148,12 +150,27 @@ def candidate_upsert(spark: SparkSession, location: str, output: str | None = No
     return read_dataset(spark, path)
 
 
+def candidate_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write every version of each candidate record with its period of validity; return the table as stored."""
+    t = _t(spark, location)
+    path = f"{_out(spark, 'candidate_history', output, location)}/candidate_history"
+    write_dataset(changes.candidate_history(t.candidates, t.candidate_updates), path)
+    return read_dataset(spark, path)
+
+
 # Enrichment
 
 def enrich_stage_events(spark: SparkSession, location: str) -> DataFrame:
     return enrich.enrich_stage_events(_t(spark, location))
 
 
+def reconciled_stage_events(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the stage events under the candidate records that cleaning keeps; return the table as stored."""
+    path = f"{_out(spark, 'reconciled_stage_events', output, location)}/stage_events"
+    write_dataset(enrich.reconciled_stage_events(_t(spark, location)), path)
+    return read_dataset(spark, path)
+
+
 def first_assignment(spark: SparkSession, location: str) -> DataFrame:
     return enrich.first_assignment(_t(spark, location))
 
@@ -232,6 +249,10 @@ def approx_salary_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_salary_quantiles(_t(spark, location))
 
 
+def hires_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return applications.hires_forecast(_t(spark, location))
+
+
 # Time to fill
 
 def role_time_to_fill(spark: SparkSession, location: str) -> DataFrame:
@@ -266,6 +287,10 @@ def approx_time_to_fill_percentiles(spark: SparkSession, location: str) -> DataF
     return time_to_fill.approx_time_to_fill_percentiles(_t(spark, location))
 
 
+def time_to_fill_survival(spark: SparkSession, location: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return time_to_fill.time_to_fill_survival(_t(spark, location), as_of)
+
+
 def vacancy_status(spark: SparkSession, location: str) -> DataFrame:
     return time_to_fill.vacancy_status(_t(spark, location))
 
@@ -321,6 +346,10 @@ def recruiter_workload_monthly(spark: SparkSession, location: str) -> DataFrame:
     return recruiters.recruiter_workload_monthly(_t(spark, location))
 
 
+def recruiter_mix_adjusted(spark: SparkSession, location: str) -> DataFrame:
+    return recruiters.recruiter_mix_adjusted(_t(spark, location))
+
+
 # BI tables and measures
 
 def mart_candidates(spark: SparkSession, location: str) -> DataFrame:
@@ -445,6 +474,14 @@ def weekly_funnel_stream(spark: SparkSession, location: str, output: str | None
     return stage_feed.weekly_funnel_stream(spark, events, _out(spark, "weekly_funnel_stream", output, location))
 
 
+def channel_roi_weekly_stream(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Stream the stage-event files of ``location`` into weekly cost per hire by channel."""
+    t = _t(spark, location)
+    events = feeds.stage_event_stream(spark, *feeds.table_files(spark, location, "stage_events"))
+    return weekly_roi.channel_roi_weekly_stream(spark, events, t.candidates, t.channel_costs,
+                                                _out(spark, "channel_roi_weekly_stream", output, location))
+
+
 def slow_role_alerts(spark: SparkSession, location: str, output: str | None = None, days: int = 60) -> DataFrame:
     """Stream the stage-event files of ``location`` and raise slow-vacancy alerts."""
     events = feeds.stage_event_stream(spark, *feeds.table_files(spark, location, "stage_events"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.operators.cleaning import dropped_copies
 from hirelens.operators.events import distinct_events
 from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.schemas import EVENT_COLUMNS
@@ -44,6 +45,20 @@ def first_assignment(t: HiringTables) -> DataFrame:
         "candidate_id", "role_id", "recruiter", "salary_band_min", "salary_band_max", "industry")
 
 
+def reconciled_stage_events(t: HiringTables) -> DataFrame:
+    """Every distinct event under the candidate record that cleaning keeps.
+
+    Events of a dropped double entry move to the record kept in its place;
+    ``recorded_candidate_id`` is the id they were recorded under. No event is
+    dropped or merged, and those of unknown candidates keep their id.
+    """
+    events = distinct_events(t.stage_events)
+    return (events.join(dropped_copies(t.candidates), "candidate_id", "left")
+            .select("stage_id", F.coalesce("kept_id", "candidate_id").alias("candidate_id"),
+                    F.col("candidate_id").alias("recorded_candidate_id"),
+                    "role_id", "recruiter", "stage", "stage_date", "recorded_at"))
+
+
 def open_roles_per_day(vacancies: DataFrame, first_day, last_day) -> DataFrame:
     """For every day in [first_day, last_day]: vacancies open that day and the latest opened one.
 

@@ -8,11 +8,11 @@ and summed afterwards, which partial aggregation does inside each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.columns import month_text, pct, ratio_round, upper_channel
-from hirelens.operators.events import candidate_stage_flags, sum_flags
+from hirelens.functions.columns import month_text, pct, ratio_round, strip_white, upper_channel
+from hirelens.operators.events import candidate_stage_flags, distinct_events, sum_flags
 from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.plans.time_to_fill import floored
 from hirelens.sources.tables import HiringTables
@@ -107,3 +107,24 @@ def recruiter_workload_monthly(t: HiringTables) -> DataFrame:
     return (events.join(cands, ["recruiter", "month"]).join(roles, ["recruiter", "month"])
             .select("recruiter", "month", "n_events", "n_candidates", "n_roles", "n_placed")
             .transform(sort_small, "recruiter", "month"))
+
+
+def recruiter_mix_adjusted(t: HiringTables) -> DataFrame:
+    """Each recruiter's placements against those expected from the channels of their candidates.
+
+    A case is a candidate sourced by the recruiter; it is placed if the same
+    recruiter placed that candidate. Every case is expected to be placed as
+    often as cases of its channel are over all recruiters, so a ratio above 1
+    means more placements than the mix of channels explains. Channels are
+    compared without case and surrounding white space; NULL is one of its own.
+    """
+    flags = candidate_stage_flags(distinct_events(t.stage_events), ["recruiter"], ["Sourced", "Placed"]).where("has_sourced = 1")
+    channels = t.candidates.select("candidate_id", F.lower(strip_white("source_channel")).alias("channel"))
+    # One row per recruiter and channel is left.
+    mix = sum_flags(flags.join(channels, "candidate_id"), ["recruiter", "channel"], ["Sourced", "Placed"])
+    channel = Window.partitionBy("channel")
+    rate = F.sum("n_placed").over(channel) / F.sum("n_sourced").over(channel)
+    per = (mix.withColumn("expected", F.col("n_sourced") * rate).groupBy("recruiter")
+           .agg(F.sum("n_sourced").alias("n_sourced"), F.sum("n_placed").alias("n_placed"), F.sum("expected").alias("expected_placed")))
+    return (per.withColumn("placed_ratio", F.try_divide("n_placed", "expected_placed"))
+            .transform(sort_small, F.desc_nulls_last("placed_ratio"), "recruiter"))

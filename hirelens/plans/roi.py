@@ -22,7 +22,7 @@ from hirelens.operators.ordering import sort_small
 _SOURCED_PLACED = ["Sourced", "Placed"]
 
 
-def _priced(agg: DataFrame, costs: DataFrame, unknown="drop") -> DataFrame:
+def priced(agg: DataFrame, costs: DataFrame, unknown="drop") -> DataFrame:
     """Attach ``cost_per_sourced_gbp`` to per-channel counts.
 
     ``unknown`` decides what happens to a channel without a cost: ``'drop'``
@@ -70,7 +70,7 @@ def channel_roi(t: HiringTables, costs: DataFrame | None = None, unknown="drop")
     cost_per_sourced_gbp, total_spend_gbp, cost_per_hire_gbp.
     """
     costs = t.channel_costs if costs is None else costs
-    out = _roi_columns(_priced(channel_counts(t), costs, unknown), ["channel"])
+    out = _roi_columns(priced(channel_counts(t), costs, unknown), ["channel"])
     return sort_small(out, F.asc_nulls_last("cost_per_hire_gbp"), "channel")
 
 
@@ -102,7 +102,7 @@ def channel_roi_by_industry(t: HiringTables, costs: DataFrame | None = None) ->
     per_candidate = pairs.join(roles, "role_id").groupBy("industry", "candidate_id").agg(
         *[F.max(flag_name(s)).alias(flag_name(s)) for s in _SOURCED_PLACED])
     agg = sum_flags(per_candidate.join(cand, "candidate_id"), ["industry", "channel"], _SOURCED_PLACED)
-    out = _roi_columns(_priced(agg, costs), ["industry", "channel"])
+    out = _roi_columns(priced(agg, costs), ["industry", "channel"])
     return (out.select("industry", "channel", "n_sourced", "n_placed", "placement_rate_pct", "cost_per_hire_gbp")
             .transform(sort_small, "industry", F.asc_nulls_last("cost_per_hire_gbp"), "channel"))
 
@@ -166,6 +166,6 @@ def channel_roi_monthly(t: HiringTables, costs: DataFrame | None = None) -> Data
     agg = (per.join(cand, "candidate_id")
            .groupBy(month_text("first_sourced").alias("month"), "channel")
            .agg(F.count("*").alias("n_sourced"), F.sum("placed").alias("n_placed")))
-    out = _roi_columns(_priced(agg, costs), ["month", "channel"])
+    out = _roi_columns(priced(agg, costs), ["month", "channel"])
     return (out.select("month", "channel", "n_sourced", "n_placed", "total_spend_gbp", "cost_per_hire_gbp")
             .transform(sort_small, "month", "channel"))

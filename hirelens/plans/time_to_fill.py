@@ -8,7 +8,7 @@ task before any shuffle or join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.columns import month_text, ratio_round, round_half_away
@@ -161,3 +161,25 @@ def vacancy_status(t: HiringTables) -> DataFrame:
     return out.select("role_id", status.alias("status"), "date_filled",
                       F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"),
                       F.coalesce("n_placed", F.lit(0)).cast("long").alias("n_placed"))
+
+
+def time_to_fill_survival(t: HiringTables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of vacancies still unfilled after each number of days, per role title.
+
+    Vacancies that closed unfilled or are still open count for as long as they
+    were watched (the Kaplan-Meier estimate), which a mean over filled ones
+    can't do. One row per title and number of days at which one was filled:
+    ``n_at_risk`` vacancies were unfilled until then, ``n_filled`` of them were
+    filled then. Vacancies are counted per title and day first, so the running
+    product goes over calendar days and not over vacancies.
+    """
+    filled = first_placement_per_role(t.stage_events)
+    end = F.coalesce("date_filled", "date_closed", F.lit(as_of).cast("date"))
+    per_day = (t.vacancies.join(filled, "role_id", "left")
+               .groupBy("role_title", F.greatest(F.datediff(end, "date_opened"), F.lit(1)).cast("long").alias("days"))
+               .agg(F.count("*").alias("n"), F.count("date_filled").alias("n_filled")))
+    title = Window.partitionBy("role_title")
+    at_risk = per_day.withColumn("n_at_risk", F.sum("n").over(title.orderBy(F.desc("days"))))
+    left = F.product(1 - F.col("n_filled") / F.col("n_at_risk")).over(title.orderBy("days"))
+    return (at_risk.withColumn("share_unfilled", left).where("n_filled > 0")
+            .select("role_title", "days", "n_at_risk", "n_filled", "share_unfilled"))

@@ -7,8 +7,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution with
-# partition coalescing and skew-join splitting, and batches to Python that stay
-# small where rows hold long texts.
+# partition coalescing and skew-join splitting, batches to Python that stay
+# small where rows hold long texts, and streaming state that may outgrow memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

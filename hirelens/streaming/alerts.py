@@ -20,7 +20,7 @@ from hirelens.streaming.feeds import run_to_end
 STATE_SCHEMA = "role_id bigint, first_placed date, last_placed date, as_of date"
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The state version written by the latest batch before ``batch_id``, if any."""
     try:
         versions = read_dataset(spark, path)
@@ -72,7 +72,7 @@ def slow_role_alerts(spark: SparkSession, events: DataFrame, vacancies: DataFram
     state_path, alerts_path = f"{base}/state", f"{base}/alerts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_before(spark, state_path, batch_id)
+        prev = latest_before(spark, state_path, batch_id)
         state = _merge_state(spark, batch.select("role_id", "stage", "stage_date"), prev)
         write_dataset(state, f"{state_path}/batch={batch_id}")
         current = read_dataset(spark, f"{state_path}/batch={batch_id}")

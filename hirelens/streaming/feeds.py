@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.schemas import CANDIDATE_UPDATES, STAGE_EVENTS
+from hirelens.session import configure
 
 
 # Data a micro-batch takes at most, so that batches grow with the files and not their number.
@@ -12,7 +13,7 @@ BATCH_BYTES = 16 << 30
 
 
 def _file_stream(spark: SparkSession, folder: str, schema, glob: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    reader = configure(spark).readStream.schema(schema).option("pathGlobFilter", glob)
     reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 

@@ -8,9 +8,11 @@ it maintains must equal what the batch SQL gives over the whole feed.
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +21,7 @@ from hirelens import jobs
 from hirelens.plans.sql import oracle_queries
 from hirelens.sources.tables import load_tables
 from hirelens.sources.sinks import read_dataset
-from hirelens.streaming import alerts, candidate_feed, feeds, stage_feed
+from hirelens.streaming import alerts, candidate_feed, feeds, stage_feed, weekly_roi
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -99,6 +101,40 @@ def test_slow_role_alerts_emit_once_across_restarts(spark, tmp_path, scale):
     assert emitted.count() == emitted.select("role_id").distinct().count()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weekly_channel_cost_survives_restart(spark, tmp_path, scale):
+    folder = data_dir(scale)
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    os.makedirs(feed)
+    tables = load_tables(spark, folder)
+    parts = feed_parts(f"{folder}/stage_events.parquet", ["recorded_at", "stage_id"])
+    for batch, first in ((parts[:2], 0), (parts[2:], 2), ([], 4)):
+        deliver(batch, feed, "stage_events", first)
+        events = feeds.stage_event_stream(spark, feed, glob="stage_events_*.parquet")
+        result = weekly_roi.channel_roi_weekly_stream(spark, events, tables.candidates, tables.channel_costs, out)
+    assert_same_rows(result, folder, SQL["channel_roi_weekly_stream"])
+
+
+def test_a_late_event_moves_a_candidate_to_its_earlier_week(spark, tmp_path):
+    # Made-up events: the second file holds an earlier Sourced event and a redelivery of the first.
+    feed, at = str(tmp_path / "feed"), datetime.datetime(2024, 5, 1)
+    os.makedirs(feed)
+    columns = pq.read_schema(f"{data_dir('sf0.001')}/stage_events.parquet")
+    rows = [(1, 7, 1, "r", "Sourced", datetime.date(2024, 3, 6), at), (2, 7, 1, "r", "Placed", datetime.date(2024, 3, 20), at),
+            (1, 7, 1, "r", "Sourced", datetime.date(2024, 3, 6), at + datetime.timedelta(1)),
+            (3, 7, 2, "r", "Sourced", datetime.date(2024, 2, 28), at + datetime.timedelta(2))]
+    parts = [pa.Table.from_pylist([dict(zip(columns.names, r)) for r in part], columns) for part in (rows[:2], rows[2:])]
+    candidates = spark.createDataFrame([(7, "referral ")], "candidate_id long, source_channel string")
+    costs = spark.createDataFrame([("Referral", 10)], "channel string, cost_per_sourced long")
+    seen = []
+    for i, part in enumerate(parts):
+        deliver([part], feed, "stage_events", i)
+        events = feeds.stage_event_stream(spark, feed, glob="stage_events_*.parquet")
+        report = weekly_roi.channel_roi_weekly_stream(spark, events, candidates, costs, str(tmp_path / "out"))
+        seen.append(sorted((str(r.week_start), r.n_sourced, r.n_placed) for r in report.collect()))
+    assert seen == [[("2024-03-04", 1, 0), ("2024-03-18", 0, 1)], [("2024-02-26", 1, 0), ("2024-03-18", 0, 1)]]
+
+
 def _as_folder(spark, source, target, table):
     """Store ``table`` as a folder of several part files and all other tables as they are."""
     os.makedirs(target)
