@@ -103,3 +103,15 @@ def stage_order(c: Column | str) -> Column:
 def month_text(c: Column | str) -> Column:
     """Calendar month of a date as ``yyyy-MM`` text."""
     return F.date_format(_col(c), "yyyy-MM")
+
+
+def strict_date(c: Column | str) -> Column:
+    """Text as a date: only real days written ``yyyy-MM-dd``, NULL for all other text."""
+    c = _col(c)
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), c.try_cast("date"))
+
+
+def strict_long(c: Column | str) -> Column:
+    """Text as a whole number: digits with an optional sign, within 64 bits, NULL for all other text."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[+-]?\d+\z"), c.try_cast("long"))

@@ -29,14 +29,15 @@ from hirelens.plans import (
     profiling,
     quality,
     recruiters,
+    refresh,
     roi,
     time_to_fill,
 )
 from hirelens.schemas import DEFAULT_AS_OF
 from hirelens.session import checkpoint_dir
 from hirelens.sources import ingest
-from hirelens.sources.sinks import read_dataset, write_dataset
-from hirelens.sources.tables import load_tables
+from hirelens.sources.sinks import read_dataset, stored, write_dataset
+from hirelens.sources.tables import CLEANED, load_tables
 from hirelens.streaming import alerts, candidate_feed, feeds, stage_feed, weekly_roi
 
 RAW_TABLES = ["hiring_firms", "vacancies", "candidates", "stage_events", "channel_costs",
@@ -103,21 +104,21 @@ def clean_candidates(spark: SparkSession, location: str, output: str | None = No
 
     The cleaning runs once: its result, flags included, is written first and
     the six-column table, the audit and the returned rows are read from it.
+    With the folder of the raw tables as ``output``, reports find the cleaned
+    table there and use it from then on.
     """
     base = _out(spark, "clean_candidates", output, location)
     raw = _t(spark, location).candidates
     write_dataset(cleaning.clean_candidates(raw), f"{base}/candidates_clean_flagged")
     cleaned = read_dataset(spark, f"{base}/candidates_clean_flagged")
-    write_dataset(cleaned.select(*raw.columns), f"{base}/candidates_clean")
+    write_dataset(cleaned.select(*raw.columns), f"{base}/{CLEANED}.parquet")
     write_dataset(profiling.cleaning_audit(raw, cleaned), f"{base}/cleaning_audit")
     return cleaned
 
 
-def resolve_candidates(spark: SparkSession, location: str, clean_path: str | None = None) -> DataFrame:
-    """The cleaned table at ``clean_path`` if given, else canonical channels without double entries."""
-    if clean_path:
-        return read_dataset(spark, clean_path)
-    return cleaning.resolve_candidates(_t(spark, location).candidates)
+def resolve_candidates(spark: SparkSession, location: str) -> DataFrame:
+    """The cleaned table stored in ``location`` if there is one, else canonical channels without double entries."""
+    return _t(spark, location).resolved().candidates
 
 
 def duplicate_candidate_groups(spark: SparkSession, location: str) -> DataFrame:
@@ -311,9 +312,7 @@ def channel_roi_by_industry(spark: SparkSession, location: str) -> DataFrame:
 
 def channel_roi_scenario(spark: SparkSession, location: str, overrides: dict | None = None,
                          fallback: int = 30) -> DataFrame:
-    t = _t(spark, location)
-    t = t.with_table("candidates", cleaning.resolve_candidates(t.candidates))
-    return roi.channel_roi_scenario(t, overrides, fallback)
+    return roi.channel_roi_scenario(_t(spark, location).resolved(), overrides, fallback)
 
 
 def channel_roi_monthly(spark: SparkSession, location: str) -> DataFrame:
@@ -386,6 +385,11 @@ def dashboard_datasets(spark: SparkSession, location: str, output: str | None =
                                        overrides, fallback)
 
 
+def weekly_hiring_refresh(spark: SparkSession, location: str, output: str | None = None,
+                          overrides: dict | None = None) -> DataFrame:
+    return refresh.weekly_hiring_refresh(spark, location, _out(spark, "weekly_hiring_refresh", output, location), overrides)
+
+
 def stage_measures(spark: SparkSession, location: str) -> DataFrame:
     return measures.stage_measures(_t(spark, location))
 
@@ -412,24 +416,33 @@ def placement_features(spark: SparkSession, location: str) -> DataFrame:
     return model.placement_features(_t(spark, location))
 
 
+def _features(spark, location, also=()):
+    """Modelling rows computed once and stored, as a model reads them several times."""
+    return stored(model.placement_features(_t(spark, location), also), "placement_features")
+
+
 def encode_features(spark: SparkSession, location: str) -> DataFrame:
-    return model.encoded_columns(model.placement_features(_t(spark, location)))
+    return model.encoded_columns(_features(spark, location))
 
 
 def stratified_split(spark: SparkSession, location: str) -> DataFrame:
-    return model.stratified_split(model.placement_features(_t(spark, location)))
+    return model.stratified_split(_features(spark, location))
 
 
 def placement_odds_ratios(spark: SparkSession, location: str) -> DataFrame:
-    return model.placement_odds_ratios(_t(spark, location))
+    return model.placement_odds_ratios(_features(spark, location))
 
 
 def score_candidates(spark: SparkSession, location: str) -> DataFrame:
-    return model.score_candidates(_t(spark, location))
+    return model.score_candidates(_features(spark, location))
+
+
+def placement_model_backtest(spark: SparkSession, location: str, cutoff: str = "2025-01-01") -> DataFrame:
+    return model.placement_model_backtest(_features(spark, location, ("date_sourced",)), cutoff)
 
 
 def placement_model_training(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    return model.placement_model_training(_t(spark, location), _out(spark, "placement_model_training", output, location))
+    return model.placement_model_training(_features(spark, location), _out(spark, "placement_model_training", output, location))
 
 
 def pr_curve(spark: SparkSession, location: str) -> DataFrame:

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.cleaning import resolve_candidates
 from hirelens.plans import funnel, kpis, recruiters, roi, time_to_fill
 from hirelens.plans.marts import MARTS
 from hirelens.sources.sinks import read_dataset, write_dataset
@@ -16,8 +15,8 @@ from hirelens.sources.tables import HiringTables
 
 def dashboard_tables(t: HiringTables, overrides: dict[str, int] | None = None,
                      fallback: int = 30) -> dict[str, DataFrame]:
-    """The six tables behind the dashboard, over resolved candidates (canonical, no double entries)."""
-    td = t.with_table("candidates", resolve_candidates(t.candidates))
+    """The six tables behind the dashboard, over the stored cleaned candidates or else resolved ones."""
+    td = t.resolved()
     return {
         "headline_kpis": kpis.headline_kpis(td),
         "funnel_table": funnel.funnel_table(td),

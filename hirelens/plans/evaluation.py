@@ -80,18 +80,22 @@ def roc_curve(t: HiringTables) -> DataFrame:
 
 
 def roc_auc(t: HiringTables) -> DataFrame:
-    """Trapezoidal area under the ROC curve per model version; NULL without both classes.
+    """Trapezoidal area under the ROC curve per model version; NULL without both classes."""
+    return auc_from(curve_points(labelled_scores(t))).select("model_version", "roc_auc").transform(sort_small, "model_version")
+
+
+def auc_from(p: DataFrame) -> DataFrame:
+    """``(model_version, P, N, roc_auc)`` from curve points.
 
     Each point adds ``neg/N * (tp + tp - pos) / (2P)``; the numerators are
     summed exactly as decimals before the single division.
     """
-    p = curve_points(labelled_scores(t))
     term = (F.col("neg").cast("decimal(38,0)") * (2 * F.col("tp") - F.col("pos")).cast("decimal(38,0)"))
     agg = p.groupBy("model_version").agg(F.sum(term).alias("area2PN"), F.first("P").alias("P"),
                                          F.first("N").alias("N"))
     auc = F.when((F.col("P") == 0) | (F.col("N") == 0), F.lit(None).cast("double")).otherwise(
         F.col("area2PN").cast("double") / (2.0 * F.col("P").cast("double") * F.col("N").cast("double")))
-    return agg.select("model_version", auc.alias("roc_auc")).transform(sort_small, "model_version")
+    return agg.select("model_version", "P", "N", auc.alias("roc_auc"))
 
 
 def average_precision(t: HiringTables) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.columns import month_text
 from hirelens.operators.cleaning import clean_candidates
 from hirelens.operators.enrich import first_assignment
 from hirelens.operators.events import placed_candidates
@@ -28,8 +29,8 @@ CATEGORICAL = ["source_channel", "recruiter"]
 NUMERIC = ["years_experience", "salary_gap"]
 
 
-def placement_features(t: HiringTables) -> DataFrame:
-    """One modelling row per cleaned candidate with complete features.
+def placement_features(t: HiringTables, also: tuple[str, ...] = ()) -> DataFrame:
+    """One modelling row per cleaned candidate with complete features, and ``also`` some of its other columns.
 
     Columns: candidate_id, source_channel, years_experience, salary_gap (expected
     salary minus the midpoint of the first vacancy's band), recruiter (of the
@@ -42,7 +43,7 @@ def placement_features(t: HiringTables) -> DataFrame:
     out = (clean.join(placed, "candidate_id", "left").join(first, "candidate_id", "left")
            .select("candidate_id", "source_channel", F.col("years_experience").cast("double").alias("years_experience"),
                    gap.cast("double").alias("salary_gap"), "recruiter",
-                   F.coalesce("placed", F.lit(0)).cast("int").alias("placed")))
+                   F.coalesce("placed", F.lit(0)).cast("int").alias("placed"), *also))
     return out.dropna(subset=["source_channel", "years_experience", "salary_gap", "recruiter"])
 
 
@@ -133,8 +134,7 @@ def fit_placement_model(train: DataFrame, max_iter: int = 1000, tol: float = 1e-
     return lr.fit(data)
 
 
-def _prepared(t: HiringTables):
-    features = placement_features(t)
+def _prepared(features: DataFrame):
     levels = category_levels(features)
     names = feature_names(levels)
     encoded = encode_features(features, levels)
@@ -142,12 +142,16 @@ def _prepared(t: HiringTables):
     return rows, names
 
 
-def placement_odds_ratios(t: HiringTables) -> DataFrame:
-    """Coefficient and odds ratio per standard deviation of each feature, model fitted on all rows."""
-    rows, names = _prepared(t)
+def placement_odds_ratios(features: DataFrame) -> DataFrame:
+    """Coefficient and odds ratio per standard deviation of each feature, model fitted on all rows.
+
+    Like all functions here that fit a model, it reads ``features`` several
+    times; give it a stored table.
+    """
+    rows, names = _prepared(features)
     model = fit_placement_model(rows)
     coefs = [float(x) for x in model.coefficients.toArray()]
-    out = t.spark.createDataFrame(list(zip(names, coefs)), "feature string, coefficient double")
+    out = features.sparkSession.createDataFrame(list(zip(names, coefs)), "feature string, coefficient double")
     return out.withColumn("odds_ratio", F.exp("coefficient")).transform(sort_small, F.desc("odds_ratio"), "feature")
 
 
@@ -158,12 +162,39 @@ def score_rows(model: LogisticRegressionModel, rows: DataFrame, threshold: float
                                         (p >= F.lit(threshold)).cast("int").alias("prediction"))
 
 
-def score_candidates(t: HiringTables, threshold: float = 0.5) -> DataFrame:
+def score_candidates(features: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Score every modelling row with the model fitted on all rows."""
-    rows, _ = _prepared(t)
+    rows, _ = _prepared(features)
     return score_rows(fit_placement_model(rows), rows, threshold)
 
 
+def placement_model_backtest(features: DataFrame, cutoff: str) -> DataFrame:
+    """How well a model of the rows sourced before ``cutoff`` ranks those sourced later, by month.
+
+    ``features`` also has ``date_sourced``. Levels, scaling and class weights
+    come from the earlier rows alone; a channel or recruiter they lack has no
+    dummy set. ``roc_auc`` is the share of pairs of a placed and an unplaced row
+    of the month in which the placed one scores higher, ties counting half;
+    NULL if the month or the earlier rows lack a class.
+    """
+    from hirelens.plans.evaluation import auc_from, curve_points
+
+    earlier, later = features.where(F.col("date_sourced") < cutoff), features.where(F.col("date_sourced") >= cutoff)
+    scores = later.select("candidate_id", F.lit(0.0).alias("probability"))
+    trained = earlier.select("placed").distinct().count() == 2
+    if trained:
+        levels = category_levels(earlier)
+        names = feature_names(levels)
+        encoded = encode_features(earlier, levels)
+        stats = scaling(encoded, names)
+        model = fit_placement_model(standardise(encoded, stats, names))
+        scores = score_rows(model, standardise(encode_features(later, levels), stats, names))
+    months = later.select("candidate_id", month_text("date_sourced").alias("model_version"), F.col("placed").alias("label"))
+    points = auc_from(curve_points(months.join(scores.withColumnRenamed("probability", "score"), "candidate_id")))
+    return points.select(F.col("model_version").alias("month"), (F.col("P") + F.col("N")).alias("n_rows"), F.col("P").alias("n_placed"),
+                         F.when(F.lit(trained), F.col("roc_auc")).alias("roc_auc")).transform(sort_small, "month")
+
+
 def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Deterministic stratified train/test split.
 
@@ -189,10 +220,10 @@ def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42
                     F.when(F.col("cum__one") <= F.col("_quota"), "test").otherwise("train").alias("split")))
 
 
-def placement_model_training(t: HiringTables, output: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+def placement_model_training(features: DataFrame, output: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Train and evaluate the placement model end to end and save it with its threshold.
 
-    Steps: features, encoding (levels from all rows), stratified split,
+    Steps: encoding (levels from all rows), stratified split,
     scaling with training statistics, weighted fit on the training rows,
     F1-maximising threshold and evaluation on the test rows, then the model,
     the scaling table and the threshold are written below ``output``.
@@ -200,7 +231,6 @@ def placement_model_training(t: HiringTables, output: str, test_size: float = 0.
     """
     from hirelens.plans.evaluation import _pr, best_f1_from, curve_points
 
-    features = placement_features(t)
     levels = category_levels(features)
     names = feature_names(levels)
     encoded = encode_features(features, levels)
@@ -230,4 +260,4 @@ def placement_model_training(t: HiringTables, output: str, test_size: float = 0.
             ("threshold", threshold), ("f1", float(best["f1"])),
             ("roc_auc", float(auc["roc_auc"])), ("avg_precision", float(auc["avg_precision"])),
             ("accuracy", float(acc))]
-    return t.spark.createDataFrame(rows, "metric string, value double")
+    return features.sparkSession.createDataFrame(rows, "metric string, value double")

@@ -64,6 +64,10 @@ CANDIDATES = T.StructType([
     T.StructField("date_sourced", T.DateType()),
 ])
 
+# As stored by the cleaning: medians may lie between whole numbers.
+CLEANED_CANDIDATES = T.StructType([
+    T.StructField(f.name, T.DoubleType() if f.name in ("years_experience", "expected_salary") else f.dataType) for f in CANDIDATES])
+
 STAGE_EVENTS = T.StructType([
     T.StructField("stage_id", T.LongType()),
     T.StructField("candidate_id", T.LongType()),
@@ -104,6 +108,7 @@ TABLE_SCHEMAS = {
     "hiring_firms": HIRING_FIRMS,
     "vacancies": VACANCIES,
     "candidates": CANDIDATES,
+    "candidates_clean": CLEANED_CANDIDATES,
     "stage_events": STAGE_EVENTS,
     "channel_costs": CHANNEL_COSTS,
     "candidate_updates": CANDIDATE_UPDATES,

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from hirelens.session import checkpoint_dir
+
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing whatever an earlier or interrupted run left there.
@@ -21,3 +25,21 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
 def read_dataset(spark, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a dataset written by ``write_dataset``."""
     return spark.read.format(fmt).load(path)
+
+
+def is_complete(spark, path: str) -> bool:
+    """Whether ``path`` holds a dataset whose write has ended: a file, or a folder with Spark's success marker."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.isFile(hadoop.Path(path)) or files.exists(hadoop.Path(path, "_SUCCESS"))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder, as read from there.
+
+    For results that one job uses several times: they are computed once, and a
+    lost executor costs a re-read.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/hirelens/work/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -133,3 +133,27 @@ def test_training_saves_a_model_that_reloads(spark, tmp_path):
     settings = spark.read.json(f"{out}/model_settings").collect()[0]
     assert settings["threshold"] == pytest.approx(metrics["threshold"])
     assert len(settings["features"].split(",")) == model.numFeatures
+
+
+@pytest.mark.parametrize("scale, cutoff", [("sf0.01", "2025-01-01"), ("odd", "2024-12-01"), ("odd", "2024-01-01")])
+def test_backtest_matches_all_pairs(spark, scale, cutoff):
+    folder, numeric, text = data_dir(scale), ["years_experience", "salary_gap"], ["source_channel", "recruiter"]
+    rows = jobs.placement_features(spark, folder).toPandas().merge(
+        spark.read.parquet(f"{folder}/candidates.parquet").select("candidate_id", "date_sourced").toPandas(), on="candidate_id")
+    rows["month"] = rows["date_sourced"].astype(str).str[:7]
+    early = rows["date_sourced"].astype(str) < cutoff
+    got = {r["month"]: r for r in jobs.placement_model_backtest(spark, folder, cutoff).collect()}
+    assert set(got) == set(rows["month"][~early])
+    if early.any():
+        x = np.column_stack([rows[numeric]] + [rows[c] == lvl for c in text for lvl in sorted(rows[c][early].unique())[1:]]).astype(float)
+        sd = x[early].std(axis=0)
+        z = (x - x[early].mean(axis=0)) / np.where(sd == 0, 1, sd)
+        beta = newton_fit(z[early], rows["placed"][early].to_numpy(float))
+        rows["score"] = np.round(z @ beta[1:], 7)
+    for month, part in rows[~early].groupby("month"):
+        assert (got[month]["n_rows"], got[month]["n_placed"]) == (len(part), part["placed"].sum())
+        if not early.any() or part["placed"].nunique() < 2:
+            assert got[month]["roc_auc"] is None
+            continue
+        gap = part["score"][part["placed"] == 1].to_numpy()[:, None] - part["score"][part["placed"] == 0].to_numpy()
+        assert got[month]["roc_auc"] == pytest.approx(((gap > 0) + (gap == 0) / 2).mean(), abs=2e-3)
