@@ -30,6 +30,8 @@ MINIMA = 4
 STEP = 0x9E3779B97F4A7C15
 # Word pairs that a task gathers before it passes on the distinct ones.
 PAIRS_HELD = 1 << 21
+# Bits of a pair's hash that are shuffled: of n distinct pairs, one in 2**40 / n is taken for another.
+PAIR_BITS = 40
 
 _codes = np.arange(256)
 LOWER = (_codes + 32 * ((_codes >= 65) & (_codes <= 90))).astype(np.uint8)
@@ -121,11 +123,11 @@ def _contexts(sample: DataFrame) -> DataFrame:
 def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
     """Number of distinct predecessors in all of ``docs``: of each of the sorted ``known`` word hashes, and of all words together.
 
-    A pair of words is one long, to keep the shuffle small: for known words their
-    place and as many bits of the predecessor's hash as are left, for others a
-    negative hash of both.
+    A pair of words is one long with ``PAIR_BITS`` of a hash, to keep the shuffle
+    small: for known words their place and the predecessor's hash, for others
+    the sign and a hash of both.
     """
-    free = 63 - len(known).bit_length()
+    spare = np.uint64(64 - PAIR_BITS)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -136,8 +138,8 @@ def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, in
                 before[first[:-1][np.diff(first) > 0]] = 0
                 place = np.searchsorted(known, words)
                 found = (np.append(known, np.uint64(0))[place] == words) & (place < len(known))
-                of_known = place.astype(np.uint64) << np.uint64(free) | mixed_bits(before) >> np.uint64(64 - free)
-                of_other = mixed_bits(before * np.uint64(3) + words) | np.uint64(1 << 63)
+                of_known = place.astype(np.uint64) << np.uint64(PAIR_BITS) | mixed_bits(before) >> spare
+                of_other = mixed_bits(before * np.uint64(3) + words) >> spare | np.uint64(1 << 63)
                 held.append(np.unique(np.where(found, of_known, of_other)))
                 size += len(held[-1])
                 if size >= PAIRS_HELD:
@@ -146,7 +148,7 @@ def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, in
         if held:
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(held)).view(np.int64))], ["pair"])
 
-    place = F.when(F.col("pair") >= 0, F.shiftright("pair", free)).otherwise(-1)
+    place = F.when(F.col("pair") >= 0, F.shiftright("pair", PAIR_BITS)).otherwise(-1)
     rows = docs.select("text").mapInArrow(pairs, "pair long").distinct().groupBy(place.alias("place")).count().toPandas()
     counts = np.zeros(len(known), np.int64)
     of_known = rows[rows["place"] >= 0]
