@@ -125,7 +125,8 @@ def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, in
 
     A pair of words is one long with ``PAIR_BITS`` of a hash, to keep the shuffle
     small: for known words their place and the predecessor's hash, for others
-    the sign and a hash of both.
+    the sign and a hash of both. Tasks send them in order and dealt by ranges, as
+    neighbours that are alike compress well.
     """
     spare = np.uint64(64 - PAIR_BITS)
 
@@ -149,7 +150,9 @@ def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, in
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(held)).view(np.int64))], ["pair"])
 
     place = F.when(F.col("pair") >= 0, F.shiftright("pair", PAIR_BITS)).otherwise(-1)
-    rows = docs.select("text").mapInArrow(pairs, "pair long").distinct().groupBy(place.alias("place")).count().toPandas()
+    distinct = (docs.select("text").mapInArrow(pairs, "pair long").withColumn("range", F.shiftright("pair", PAIR_BITS - 16))
+                .repartition("range").groupBy("range", "pair").agg())
+    rows = distinct.groupBy(place.alias("place")).count().toPandas()
     counts = np.zeros(len(known), np.int64)
     of_known = rows[rows["place"] >= 0]
     counts[of_known["place"].to_numpy()] = of_known["count"].to_numpy()
