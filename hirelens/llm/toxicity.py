@@ -151,7 +151,7 @@ def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, in
 
     place = F.when(F.col("pair") >= 0, F.shiftright("pair", PAIR_BITS)).otherwise(-1)
     distinct = (docs.select("text").mapInArrow(pairs, "pair long").withColumn("range", F.shiftright("pair", PAIR_BITS - 16))
-                .repartition("range").groupBy("range", "pair").agg())
+                .repartition("range").distinct())
     rows = distinct.groupBy(place.alias("place")).count().toPandas()
     counts = np.zeros(len(known), np.int64)
     of_known = rows[rows["place"] >= 0]
