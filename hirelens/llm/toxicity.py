@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.labelled import fold, training_sample
@@ -125,8 +125,9 @@ def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, in
 
     A pair of words is one long with ``PAIR_BITS`` of a hash, to keep the shuffle
     small: for known words their place and the predecessor's hash, for others
-    the sign and a hash of both. Tasks send them in order and dealt by ranges, as
-    neighbours that are alike compress well.
+    the sign and a hash of both. The pairs of known words are counted exactly;
+    of all others only the total matters, which a sketch gives (to about 1%) as
+    the pairs pass by, without a shuffle.
     """
     spare = np.uint64(64 - PAIR_BITS)
 
@@ -149,14 +150,13 @@ def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, in
         if held:
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(held)).view(np.int64))], ["pair"])
 
-    place = F.when(F.col("pair") >= 0, F.shiftright("pair", PAIR_BITS)).otherwise(-1)
-    distinct = (docs.select("text").mapInArrow(pairs, "pair long").withColumn("range", F.shiftright("pair", PAIR_BITS - 16))
-                .repartition("range").distinct())
-    rows = distinct.groupBy(place.alias("place")).count().toPandas()
+    others = Observation()
+    seen = docs.select("text").mapInArrow(pairs, "pair long").observe(
+        others, F.approx_count_distinct(F.when(F.col("pair") < 0, F.col("pair")), 0.01).alias("pairs"))
+    rows = seen.where("pair >= 0").distinct().groupBy(F.shiftright("pair", PAIR_BITS).alias("place")).count().toPandas()
     counts = np.zeros(len(known), np.int64)
-    of_known = rows[rows["place"] >= 0]
-    counts[of_known["place"].to_numpy()] = of_known["count"].to_numpy()
-    return counts, int(rows["count"].sum())
+    counts[rows["place"].to_numpy()] = rows["count"].to_numpy()
+    return counts, int(counts.sum()) + others.get["pairs"]
 
 
 def fit(docs: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel:

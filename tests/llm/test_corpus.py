@@ -202,7 +202,8 @@ def test_shared_word_contexts_come_from_all_documents(spark):
     pairs = {p for t in more for w in [(t or "").split()] for p in zip([None] + w, w)}
     known = np.sort(toxicity.word_hashes(toxicity.pa.array(["zurk"], toxicity.pa.large_string()))[0])
     counts, total = toxicity._shared_contexts(spark.createDataFrame(list(enumerate(more)), "doc_id long, text string"), known)
-    assert (counts.tolist(), total) == ([sum(w == "zurk" for _, w in pairs)], len(pairs))
+    assert counts.tolist() == [sum(w == "zurk" for _, w in pairs)]
+    assert total == pytest.approx(len(pairs), rel=0.03)
 
 
 def test_classifiers_on_held_out_documents(spark):
