@@ -19,6 +19,7 @@ from hirelens.plans import (
     approx,
     changes,
     dashboard,
+    erasure,
     evaluation,
     funnel,
     kpis,
@@ -151,6 +152,10 @@ def candidate_upsert(spark: SparkSession, location: str, output: str | None = No
     return read_dataset(spark, path)
 
 
+def candidate_erasure(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return erasure.erase_deleted_candidates(_t(spark, location), _out(spark, "candidate_erasure", output, location))
+
+
 def candidate_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write every version of each candidate record with its period of validity; return the table as stored."""
     t = _t(spark, location)
@@ -254,6 +259,10 @@ def hires_forecast(spark: SparkSession, location: str) -> DataFrame:
     return applications.hires_forecast(_t(spark, location))
 
 
+def stalled_applications(spark: SparkSession, location: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return applications.stalled_applications(_t(spark, location), as_of)
+
+
 # Time to fill
 
 def role_time_to_fill(spark: SparkSession, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.columns import stage_order
 from hirelens.operators.events import distinct_events, known_stage_events
-from hirelens.schemas import FUNNEL_STAGES
+from hirelens.schemas import ALL_STAGES, DEFAULT_AS_OF, FUNNEL_STAGES
 from hirelens.sources.tables import HiringTables
 
 
@@ -42,3 +42,28 @@ def hires_forecast(t: HiringTables) -> DataFrame:
     waiting = open_roles.join(per_role, "role_id", "left").fillna(0).crossJoin(rates)
     return waiting.select("role_id", sum(F.col(f"waiting_{s}") for s in stages).alias("n_in_process"),
                           sum(F.col(f"waiting_{s}") * F.col(f"rate_{s}") for s in stages).alias("expected_hires"))
+
+
+def stalled_applications(t: HiringTables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Applications in process that have waited in their stage longer than is usual there.
+
+    An application enters a stage on its first event there. The usual wait is
+    the mean number of days from entering the stage to the first event of a
+    later stage or a rejection, over all applications that got that far. The
+    recruiter to ask is that of the event by which the application entered.
+    """
+    entered = F.struct("stage_date", "stage_id", "recruiter")
+    apps = (known_stage_events(distinct_events(t.stage_events)).groupBy("candidate_id", "role_id")
+            .agg(*[F.min(F.when(F.col("stage") == s, entered)).alias(s) for s in ALL_STAGES]))
+    waits = []
+    for i, stage in enumerate(FUNNEL_STAGES[:-1]):
+        left = F.least(*[F.col(f"{later}.stage_date") for later in ALL_STAGES[i + 1:]])
+        waits.append(F.avg(F.datediff(left, f"{stage}.stage_date")).alias(f"{stage}_days"))
+    current = [F.when(F.col(s).isNotNull(), F.struct(F.lit(s).alias("stage"), F.col(s).alias("entry"), F.col(f"{s}_days").alias("avg_days")))
+               for s in reversed(FUNNEL_STAGES[:-1])]
+    waiting = F.datediff(F.lit(as_of).cast("date"), "now.entry.stage_date").cast("long")
+    return (apps.where("Placed IS NULL AND Rejected IS NULL").crossJoin(apps.agg(*waits))
+            .withColumn("now", F.coalesce(*current)).withColumn("days_waiting", waiting)
+            .where(F.col("days_waiting") > F.col("now.avg_days"))
+            .select("candidate_id", "role_id", "now.entry.recruiter", "now.stage", F.col("now.entry.stage_date").alias("waiting_since"),
+                    "days_waiting", "now.avg_days"))

@@ -32,6 +32,14 @@ def test_export_bi_marts_round_trip(spark, tmp_path):
     assert again == {k: v[0] for k, v in shapes.items()}
 
 
+def test_erasing_twice_erases_nothing_more(spark, tmp_path):
+    out = str(tmp_path / "erased")
+    first = {r["table_name"]: r for r in jobs.candidate_erasure(spark, data_dir("odd"), out).collect()}
+    assert all(r["rows_erased"] > 0 for r in first.values())
+    again = {r["table_name"]: r for r in jobs.candidate_erasure(spark, out, str(tmp_path / "again")).collect()}
+    assert {n: (r["rows_read"], r["rows_erased"]) for n, r in again.items()} == {n: (r["rows_kept"], 0) for n, r in first.items()}
+
+
 def test_dashboard_datasets_round_trip(spark, tmp_path):
     folder = data_dir("odd")
     out = str(tmp_path / "dashboard")
