@@ -259,6 +259,10 @@ def hires_forecast(spark: SparkSession, location: str) -> DataFrame:
     return applications.hires_forecast(_t(spark, location))
 
 
+def daily_stage_backlog(spark: SparkSession, location: str) -> DataFrame:
+    return applications.daily_stage_backlog(_t(spark, location))
+
+
 def stalled_applications(spark: SparkSession, location: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return applications.stalled_applications(_t(spark, location), as_of)
 

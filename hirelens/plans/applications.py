@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.columns import stage_order
@@ -67,3 +67,26 @@ def stalled_applications(t: HiringTables, as_of: str = DEFAULT_AS_OF) -> DataFra
             .where(F.col("days_waiting") > F.col("now.avg_days"))
             .select("candidate_id", "role_id", "now.entry.recruiter", "now.stage", F.col("now.entry.stage_date").alias("waiting_since"),
                     "days_waiting", "now.avg_days"))
+
+
+def daily_stage_backlog(t: HiringTables) -> DataFrame:
+    """Applications standing in each stage before a placement at the end of every day, and those that came and went.
+
+    An application stands in the stage of its latest event; of several on one
+    day the last in funnel order decides. Only its moves are counted per day,
+    so the running total goes over calendar days and not over applications.
+    """
+    events = known_stage_events(distinct_events(t.stage_events))
+    days = events.groupBy("candidate_id", "role_id", F.col("stage_date").alias("day")).agg(F.max(stage_order("stage")).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("candidate_id", "role_id").orderBy("day"))
+    moves = days.withColumn("before", before).where("before IS NULL OR before <> now").select("day", F.explode(F.array(
+        F.struct(F.col("now").alias("position"), F.lit(1).alias("entered"), F.lit(0).alias("gone")),
+        F.struct(F.col("before").alias("position"), F.lit(0).alias("entered"), F.lit(1).alias("gone")))).alias("m"))
+    per_day = moves.groupBy("day", "m.position").agg(F.sum("m.entered").alias("n_entered"), F.sum("m.gone").alias("n_left"))
+    stages = F.posexplode(F.lit(FUNNEL_STAGES[:-1])).alias("at", "stage")
+    calendar = (events.agg(F.min("stage_date").alias("first"), F.max("stage_date").alias("last")).where("first IS NOT NULL")
+                .select(F.explode(F.sequence("first", "last")).alias("day")).select("day", stages)
+                .select("day", "stage", (F.col("at") + 1).alias("position")))
+    counts = calendar.join(per_day, ["day", "position"], "left").fillna(0, ["n_entered", "n_left"])
+    waiting = F.sum(F.col("n_entered") - F.col("n_left")).over(Window.partitionBy("stage").orderBy("day"))
+    return counts.select("day", "stage", waiting.alias("n_waiting"), "n_entered", "n_left")
