@@ -17,6 +17,7 @@ from hirelens.operators import cleaning, enrich
 from hirelens.plans import (
     applications,
     approx,
+    calibration,
     changes,
     dashboard,
     erasure,
@@ -478,6 +479,10 @@ def average_precision(spark: SparkSession, location: str) -> DataFrame:
     return evaluation.average_precision(_t(spark, location))
 
 
+def calibrated_scores(spark: SparkSession, location: str) -> DataFrame:
+    return calibration.calibrated_scores(_t(spark, location))
+
+
 def confusion_matrix(spark: SparkSession, location: str) -> DataFrame:
     return evaluation.confusion_matrix(_t(spark, location))
 
