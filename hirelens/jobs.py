@@ -34,6 +34,7 @@ from hirelens.plans import (
     refresh,
     roi,
     time_to_fill,
+    track_record,
 )
 from hirelens.schemas import DEFAULT_AS_OF
 from hirelens.session import checkpoint_dir
@@ -430,6 +431,10 @@ def placement_features(spark: SparkSession, location: str) -> DataFrame:
     return model.placement_features(_t(spark, location))
 
 
+def features_known_at_sourcing(spark: SparkSession, location: str) -> DataFrame:
+    return track_record.features_known_at_sourcing(_t(spark, location))
+
+
 def _features(spark, location, also=()):
     """Modelling rows computed once and stored, as a model reads them several times."""
     return stored(model.placement_features(_t(spark, location), also), "placement_features")
