@@ -157,7 +157,8 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (1, 2, 3)) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, location: str) -> DataFrame:
     """The mix of all ``documents``."""
-    return mixed(read_table(spark, location, "documents"))
+    return mixed(read_table(spark, location, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3)) -> DataFrame:
