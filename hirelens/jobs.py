@@ -269,6 +269,10 @@ def stalled_applications(spark: SparkSession, location: str, as_of: str = DEFAUL
     return applications.stalled_applications(_t(spark, location), as_of)
 
 
+def vacancy_shortlist(spark: SparkSession, location: str, top: int = 10) -> DataFrame:
+    return applications.vacancy_shortlist(_t(spark, location), top)
+
+
 # Time to fill
 
 def role_time_to_fill(spark: SparkSession, location: str) -> DataFrame:

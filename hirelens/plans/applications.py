@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.columns import stage_order
 from hirelens.operators.events import distinct_events, known_stage_events
+from hirelens.operators.ranking import running_totals
 from hirelens.schemas import ALL_STAGES, DEFAULT_AS_OF, FUNNEL_STAGES
+from hirelens.sources.sinks import stored
 from hirelens.sources.tables import HiringTables
 
 
@@ -90,3 +92,45 @@ def daily_stage_backlog(t: HiringTables) -> DataFrame:
     counts = calendar.join(per_day, ["day", "position"], "left").fillna(0, ["n_entered", "n_left"])
     waiting = F.sum(F.col("n_entered") - F.col("n_left")).over(Window.partitionBy("stage").orderBy("day"))
     return counts.select("day", "stage", waiting.alias("n_waiting"), "n_entered", "n_left")
+
+
+def vacancy_shortlist(t: HiringTables, top: int = 10) -> DataFrame:
+    """The ``top`` best earlier candidates for each open vacancy who were interviewed for the same title but turned down.
+
+    Candidates who were placed anywhere, or who already have an event on the
+    vacancy, are left out. Candidates are ranked once per title and not once per
+    vacancy: a vacancy takes the first places of its title, and each place it
+    must skip moves its later picks down by one. So the work grows with the
+    applications, not with vacancies times candidates.
+    """
+    events = distinct_events(t.stage_events)
+    met = F.col("stage").isin("Interviewed", "Offered")
+    apps = stored(events.groupBy("candidate_id", "role_id").agg(
+        *[F.max(F.coalesce(F.col("stage") == s, F.lit(False))).alias(s) for s in ("Placed", "Rejected", "Offered")],
+        F.max(F.when(met, F.col("stage_date"))).alias("last_date")), "applications")
+    titles = t.vacancies.select("role_id", "role_title")
+    filled = apps.where("Placed").select("role_id").distinct()
+    open_roles = t.vacancies.where("date_closed IS NULL").select("role_id", "role_title").join(filled, "role_id", "left_anti")
+
+    near = (apps.where("Rejected AND last_date IS NOT NULL").join(titles, "role_id").groupBy("role_title", "candidate_id")
+            .agg(F.max("Offered").alias("offered"), F.max("last_date").alias("last_date"))
+            .join(t.candidates.select("candidate_id"), "candidate_id", "left_semi")
+            .join(apps.where("Placed").select("candidate_id").distinct(), "candidate_id", "left_anti"))
+    # Any offer outranks any date: dates span fewer days than the offset.
+    merit = F.col("offered").cast("long") * 10_000_000 + F.unix_date("last_date")
+    ranked = running_totals(near.withColumn("merit", merit).withColumn("one", F.lit(1)), ["role_title"], "merit", ["one"],
+                            tiebreak=["candidate_id"])
+    ranked = stored(ranked.select("role_title", F.col("cum_one").alias("place"), "candidate_id", "offered", "last_date"), "near-misses")
+
+    known = apps.select("role_id", "candidate_id").join(open_roles, "role_id").join(
+        ranked.select("role_title", "candidate_id", "place"), ["role_title", "candidate_id"])
+    nth = F.row_number().over(Window.partitionBy("role_id").orderBy("place"))
+    # How many places are free before each one to skip; only those among the first picks move anything.
+    skips = known.select("role_id", (F.col("place") - nth).alias("free_before")).where(F.col("free_before") < top).groupBy("role_id").agg(
+        F.array(*[F.count_if(F.col("free_before") < n) + n for n in range(1, top + 1)]).alias("places"))
+    first = F.array(*[F.lit(n).cast("long") for n in range(1, top + 1)])
+    picks = open_roles.join(skips, "role_id", "left").select(
+        "role_id", "role_title", F.posexplode(F.coalesce("places", first)).alias("at", "place"))
+    return picks.join(ranked, ["role_title", "place"]).select(
+        "role_id", (F.col("at") + 1).cast("long").alias("rank"), "candidate_id",
+        F.when(F.col("offered"), "Offered").otherwise("Interviewed").alias("best_stage"), "last_date")
