@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from hirelens.operators.cleaning import clean_candidates
 from hirelens.operators.enrich import first_assignment
 from hirelens.operators.events import placed_candidates
 from hirelens.operators.ranking import running_totals
+from hirelens.sources.sinks import stored
 from hirelens.sources.tables import HiringTables
 from hirelens.operators.ordering import sort_small
 
@@ -98,22 +102,31 @@ def column_names(names: list[str]) -> list[str]:
     return out
 
 
-def scaling(encoded: DataFrame, names: list[str]) -> DataFrame:
-    """One row: mean and population deviation of every feature (deviation 0 becomes 1)."""
-    aggs = []
-    for i in range(len(names)):
-        aggs += [F.avg(F.col(f"f{i}")).alias(f"_mu{i}"), F.stddev_pop(F.col(f"f{i}")).alias(f"_sd{i}")]
-    stats = encoded.agg(*aggs)
-    return stats.select(*[c for i in range(len(names)) for c in (
-        F.col(f"_mu{i}"), F.when(F.col(f"_sd{i}") == 0, F.lit(1.0)).otherwise(F.col(f"_sd{i}")).alias(f"_sd{i}"))])
+def fit_encoder(features: DataFrame, scaled_by: DataFrame | None = None) -> tuple[PipelineModel, list[str]]:
+    """Transformer from modelling rows to sparse, scaled ``features`` vectors, and the name of each feature.
 
-
-def standardise(encoded: DataFrame, stats: DataFrame, names: list[str]) -> DataFrame:
-    """Z-score every feature with the given one-row scaling statistics; adds a ``features`` vector."""
-    z = encoded.crossJoin(F.broadcast(stats)).select(
-        "candidate_id", "placed",
-        *[((F.col(f"f{i}") - F.col(f"_mu{i}")) / F.col(f"_sd{i}")).alias(f"_z{i}") for i in range(len(names))])
-    return VectorAssembler(inputCols=[f"_z{i}" for i in range(len(names))], outputCol="features").transform(z)
+    Levels come from ``features``, deviations from ``scaled_by`` (default: the
+    same rows). A row holds the two numbers and at most one dummy per category,
+    however many levels there are; a level not seen here sets no dummy. Values
+    are divided by their population deviation and not centred, which would fill
+    the vectors and only moves the model's intercept.
+    """
+    indexes, dummies = [f"{c}_index" for c in CATEGORICAL], [f"{c}_dummies" for c in CATEGORICAL]
+    # In descending order the first level comes last; the position after it is that of unseen levels.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=indexes, stringOrderType="alphabetDesc", handleInvalid="keep").fit(features)
+    encoder = OneHotEncoder(inputCols=indexes, outputCols=dummies).fit(indexer.transform(features))
+    names, kept, at = list(NUMERIC), list(range(len(NUMERIC))), len(NUMERIC)
+    for c, levels in zip(CATEGORICAL, indexer.labelsArray):
+        names += [f"{c}_{level}" for level in levels[:-1]]
+        kept += range(at, at + len(levels) - 1)
+        at += len(levels)
+    encode = PipelineModel([indexer, encoder, VectorAssembler(inputCols=NUMERIC + dummies, outputCol="all_levels"),
+                            VectorSlicer(inputCol="all_levels", outputCol="encoded", indices=kept)])
+    rows = encode.transform(features if scaled_by is None else scaled_by)
+    spread = rows.select(Summarizer.metrics("variance", "count").summary(F.col("encoded")).alias("s")).first()["s"]
+    n = spread["count"]
+    scale = [1 / math.sqrt(v * (n - 1) / n) if v > 0 else 0.0 for v in spread["variance"]]
+    return PipelineModel([encode, ElementwiseProduct(inputCol="encoded", outputCol="features", scalingVec=Vectors.dense(scale))]), names
 
 
 def class_weighted(df: DataFrame) -> DataFrame:
@@ -134,22 +147,14 @@ def fit_placement_model(train: DataFrame, max_iter: int = 1000, tol: float = 1e-
     return lr.fit(data)
 
 
-def _prepared(features: DataFrame):
-    levels = category_levels(features)
-    names = feature_names(levels)
-    encoded = encode_features(features, levels)
-    rows = standardise(encoded, scaling(encoded, names), names)
-    return rows, names
-
-
 def placement_odds_ratios(features: DataFrame) -> DataFrame:
     """Coefficient and odds ratio per standard deviation of each feature, model fitted on all rows.
 
     Like all functions here that fit a model, it reads ``features`` several
     times; give it a stored table.
     """
-    rows, names = _prepared(features)
-    model = fit_placement_model(rows)
+    encoder, names = fit_encoder(features)
+    model = fit_placement_model(encoder.transform(features))
     coefs = [float(x) for x in model.coefficients.toArray()]
     out = features.sparkSession.createDataFrame(list(zip(names, coefs)), "feature string, coefficient double")
     return out.withColumn("odds_ratio", F.exp("coefficient")).transform(sort_small, F.desc("odds_ratio"), "feature")
@@ -164,7 +169,7 @@ def score_rows(model: LogisticRegressionModel, rows: DataFrame, threshold: float
 
 def score_candidates(features: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Score every modelling row with the model fitted on all rows."""
-    rows, _ = _prepared(features)
+    rows = fit_encoder(features)[0].transform(features)
     return score_rows(fit_placement_model(rows), rows, threshold)
 
 
@@ -183,12 +188,8 @@ def placement_model_backtest(features: DataFrame, cutoff: str) -> DataFrame:
     scores = later.select("candidate_id", F.lit(0.0).alias("probability"))
     trained = earlier.select("placed").distinct().count() == 2
     if trained:
-        levels = category_levels(earlier)
-        names = feature_names(levels)
-        encoded = encode_features(earlier, levels)
-        stats = scaling(encoded, names)
-        model = fit_placement_model(standardise(encoded, stats, names))
-        scores = score_rows(model, standardise(encode_features(later, levels), stats, names))
+        encoder, _ = fit_encoder(earlier)
+        scores = score_rows(fit_placement_model(encoder.transform(earlier)), encoder.transform(later))
     months = later.select("candidate_id", month_text("date_sourced").alias("model_version"), F.col("placed").alias("label"))
     points = auc_from(curve_points(months.join(scores.withColumnRenamed("probability", "score"), "candidate_id")))
     return points.select(F.col("model_version").alias("month"), (F.col("P") + F.col("N")).alias("n_rows"), F.col("P").alias("n_placed"),
@@ -225,21 +226,19 @@ def placement_model_training(features: DataFrame, output: str, test_size: float
 
     Steps: encoding (levels from all rows), stratified split,
     scaling with training statistics, weighted fit on the training rows,
-    F1-maximising threshold and evaluation on the test rows, then the model,
-    the scaling table and the threshold are written below ``output``.
+    F1-maximising threshold and evaluation on the test rows. Written below
+    ``output``: ``encoder``, which turns modelling rows into the vectors that
+    ``model`` takes, and the threshold and feature names in ``model_settings``.
     Returns one row per metric.
     """
     from hirelens.plans.evaluation import _pr, best_f1_from, curve_points
 
-    levels = category_levels(features)
-    names = feature_names(levels)
-    encoded = encode_features(features, levels)
     split = stratified_split(features, test_size, seed).select("candidate_id", "split")
-    encoded = encoded.join(split, "candidate_id")
-    train, test = encoded.where("split = 'train'"), encoded.where("split = 'test'")
-    stats = scaling(train, names)
-    model = fit_placement_model(standardise(train, stats, names))
-    scored = score_rows(model, standardise(test, stats, names)).join(test.select("candidate_id", "placed"), "candidate_id")
+    dealt = stored(features.join(split, "candidate_id"), "placement-split")
+    train, test = dealt.where("split = 'train'"), dealt.where("split = 'test'")
+    encoder, names = fit_encoder(features, scaled_by=train)
+    model = fit_placement_model(encoder.transform(train))
+    scored = score_rows(model, encoder.transform(test)).join(test.select("candidate_id", "placed"), "candidate_id")
     evaluated = scored.select(F.lit("placement").alias("model_version"), F.col("probability").alias("score"),
                               F.col("placed").alias("label"))
     points = _pr(curve_points(evaluated))
@@ -253,9 +252,9 @@ def placement_model_training(features: DataFrame, output: str, test_size: float
     acc = pred.agg(F.avg((F.col("prediction") == F.col("placed")).cast("double")).alias("a")).collect()[0]["a"]
     base = output.rstrip("/")
     model.write().overwrite().save(f"{base}/model")
-    (stats.select(F.to_json(F.struct("*")).alias("scaling"), F.lit(threshold).alias("threshold"),
-                  F.lit(",".join(names)).alias("features"))
-     .write.mode("overwrite").json(f"{base}/model_settings"))
+    encoder.write().overwrite().save(f"{base}/encoder")
+    settings = features.sparkSession.createDataFrame([(threshold, names)], "threshold double, features array<string>")
+    settings.write.mode("overwrite").json(f"{base}/model_settings")
     rows = [("n_train", float(train.count())), ("n_test", float(test.count())),
             ("threshold", threshold), ("f1", float(best["f1"])),
             ("roc_auc", float(auc["roc_auc"])), ("avg_precision", float(auc["avg_precision"])),

@@ -11,7 +11,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import functions as F
 
 from hirelens import jobs
 from tests.conftest import data_dir
@@ -132,7 +134,11 @@ def test_training_saves_a_model_that_reloads(spark, tmp_path):
     model = LogisticRegressionModel.load(f"{out}/model")
     settings = spark.read.json(f"{out}/model_settings").collect()[0]
     assert settings["threshold"] == pytest.approx(metrics["threshold"])
-    assert len(settings["features"].split(",")) == model.numFeatures
+    assert len(settings["features"]) == model.numFeatures
+    rows = jobs.placement_features(spark, folder)
+    unseen = rows.limit(5).withColumn("recruiter", F.lit("nobody known"))
+    scored = model.transform(PipelineModel.load(f"{out}/encoder").transform(rows.unionByName(unseen)))
+    assert scored.where("probability IS NOT NULL").count() == n + 5
 
 
 @pytest.mark.parametrize("scale, cutoff", [("sf0.01", "2025-01-01"), ("odd", "2024-12-01"), ("odd", "2024-01-01")])
