@@ -17,19 +17,27 @@ from pyspark.sql import functions as F
 from hirelens.sources.sinks import read_dataset, write_dataset
 from hirelens.streaming.feeds import run_to_end
 
-STATE_SCHEMA = "role_id bigint, first_placed date, last_placed date, as_of date"
 
+def latest_before(spark: SparkSession, path: str, batch_id: int) -> tuple[DataFrame | None, str]:
+    """The state as the latest batch before ``batch_id`` left it, if any, and the folder for the next version.
 
-def latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The state version written by the latest batch before ``batch_id``, if any."""
-    try:
-        versions = read_dataset(spark, path)
-    except AnalysisException:
-        return None
-    prev = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-    if prev is None:
-        return None
-    return versions.where(F.col("batch") == prev).drop("batch")
+    Two versions are kept, in two folders that take turns, so the state that a
+    batch starts from is never the one it overwrites and a repeated batch
+    starts from the same state again.
+    """
+    found = []
+    for slot in ("a", "b"):
+        try:
+            version = read_dataset(spark, f"{path}/{slot}")
+            written_by = version.agg(F.max("batch")).first()[0]
+        except AnalysisException:
+            continue
+        if written_by is not None and written_by < batch_id:
+            found.append((written_by, slot, version.drop("batch")))
+    if not found:
+        return None, f"{path}/a"
+    _, slot, version = max(found, key=lambda x: x[0])
+    return version, f"{path}/{'b' if slot == 'a' else 'a'}"
 
 
 def _merge_state(spark: SparkSession, batch: DataFrame, prev: DataFrame | None) -> DataFrame:
@@ -72,10 +80,10 @@ def slow_role_alerts(spark: SparkSession, events: DataFrame, vacancies: DataFram
     state_path, alerts_path = f"{base}/state", f"{base}/alerts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_before(spark, state_path, batch_id)
+        prev, path = latest_before(spark, state_path, batch_id)
         state = _merge_state(spark, batch.select("role_id", "stage", "stage_date"), prev)
-        write_dataset(state, f"{state_path}/batch={batch_id}")
-        current = read_dataset(spark, f"{state_path}/batch={batch_id}")
+        write_dataset(state.withColumn("batch", F.lit(batch_id).cast("long")), path)
+        current = read_dataset(spark, path)
         due = due_alerts(vacancies, current, days)
         try:
             emitted = read_dataset(spark, alerts_path).where(F.col("batch") < batch_id).select("role_id")
@@ -85,9 +93,8 @@ def slow_role_alerts(spark: SparkSession, events: DataFrame, vacancies: DataFram
         write_dataset(due, f"{alerts_path}/batch={batch_id}")
 
     run_to_end(events.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{base}/_checkpoint"))
-    versions = read_dataset(spark, state_path)
-    last = versions.agg(F.max("batch")).first()[0]
-    state = versions.where(F.col("batch") == last).where(F.col("role_id").isNotNull())
+    latest, _ = latest_before(spark, state_path, 1 << 62)
+    state = latest.where(F.col("role_id").isNotNull())
     alerts = read_dataset(spark, alerts_path).drop("batch")
     return (alerts.join(state.select("role_id", "first_placed", "last_placed"), "role_id", "left")
             .where(F.col("first_placed").isNull() | (F.col("first_placed") > F.col("alert_date")))

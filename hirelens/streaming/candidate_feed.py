@@ -3,8 +3,8 @@
 The candidate table is kept as Parquet partitioned into hash buckets of
 ``candidate_id``. Each micro-batch reduces its changes to one winner per
 candidate, reads only the buckets those candidates live in, merges, stages
-the merged buckets under the batch id and then overwrites just those
-buckets. Every row remembers the (``changed_at``, ``change_id``) of the
+the merged buckets, notes the batch they belong to and then overwrites just
+those buckets. Every row remembers the (``changed_at``, ``change_id``) of the
 change that produced it, and deleted candidates stay as tombstones, so a
 change never overrides a newer one even when it arrives later, and
 replaying a batch after a failure reproduces the same buckets.
@@ -36,6 +36,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _staged_batch(spark: SparkSession, path: str) -> int | None:
+    """Id of the batch whose merged buckets are staged in full, if any."""
+    try:
+        row = read_dataset(spark, path).first()
+    except AnalysisException:
+        return None
+    return row["batch"] if row else None
+
+
 def seed_table(spark: SparkSession, candidates: DataFrame, table: str, n_buckets: int) -> None:
     """Write the starting candidate table once; a marker dataset records that it is complete."""
     marker = f"{table}_seeded"
@@ -80,13 +89,13 @@ def candidate_upsert_stream(spark: SparkSession, candidates: DataFrame, changes:
         buckets = [r[0] for r in keyed.select("bucket").distinct().collect()]
         if not buckets:
             return
-        staged = f"{base}/_staged/batch={batch_id}"
+        staged, marker = f"{base}/_staged", f"{base}/_staged_batch"
         # A complete staged copy means that publishing it was interrupted: buckets may be missing from the table.
-        if not _exists(spark, f"{staged}_complete"):
+        if _staged_batch(spark, marker) != batch_id:
             current = read_dataset(spark, table).where(F.col("bucket").isin(buckets))
             merged = merge_changes(current, keyed.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
             write_dataset(merged, staged)
-            write_dataset(spark.createDataFrame([(True,)], "complete boolean"), f"{staged}_complete")
+            write_dataset(spark.createDataFrame([(batch_id,)], "batch long"), marker)
         (read_dataset(spark, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table))
 

@@ -160,7 +160,7 @@ def test_interrupted_publication_is_repeated_from_the_staged_copy(spark, tmp_pat
     out = tmp_path / "upsert"
     expected = jobs.candidate_upsert_stream(spark, data_dir("sf0.001"), str(out)).toPandas()
     # The state after a stop between deleting and renaming a bucket: it is gone and the batch is not committed.
-    bucket = spark.read.parquet(str(out / "_staged" / "batch=0")).first()["bucket"]
+    bucket = spark.read.parquet(str(out / "_staged")).first()["bucket"]
     shutil.rmtree(out / "candidates" / f"bucket={bucket}")
     for name in os.listdir(out / "_checkpoint" / "commits"):
         os.remove(out / "_checkpoint" / "commits" / name)
