@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ POSITION_BITS = 24
 # Suffixes are sorted together for about this many bytes of text, and at most about this many at a time.
 SORT_BYTES = 4 << 20
 SORT_SUFFIXES = 1 << 20
+# Different segments of one anchor that a task sorts at most; passages of more common anchors are grouped by digest.
+ANCHOR_SEGMENTS = 10_000
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -168,6 +170,17 @@ def _match_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield match()
 
 
+def _passage_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of every passage in the segments."""
+    for batch in batches:
+        for doc_id, first, segment in zip(*(batch.column(c).to_pylist() for c in range(3))):
+            data = memoryview(segment)
+            digests = [blake2b(data[i:i + PASSAGE_BYTES], digest_size=16).digest() for i in range(len(data) - PASSAGE_BYTES + 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([doc_id] * len(digests)), pa.array(np.arange(first, first + len(digests))), pa.array(digests, pa.binary())],
+                ["doc_id", "start", "digest"])
+
+
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without their repeated stretches, as bytes."""
     for batch in batches:
@@ -186,7 +199,7 @@ def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, anchor_segments: int = ANCHOR_SEGMENTS) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every document.
 
     Every byte is removed that lies in a stretch of ``PASSAGE_BYTES`` bytes which
@@ -195,8 +208,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Copies of a whole text are judged once. In the distinct texts every passage
     has an anchor; only text around anchors that occur twice is shuffled, equal
-    stretches of it once, and sorted by suffix and compared. Null texts count as empty. Rows without an id are
-    left out; repeated rows are copies. Other columns are ignored.
+    stretches of it once, and sorted by suffix and compared. Where a very common
+    passage begins or ends, its anchor has as many different surroundings as the
+    passage has copies. Anchors with more than ``anchor_segments`` of them are
+    not sorted in one task: their passages are counted by digest instead.
+
+    Null texts count as empty. Rows without an id are left out; repeated rows
+    are copies. Other columns are ignored.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     digests = stored(docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")),
@@ -214,11 +232,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         _cut_segments, "doc_id long, anchor long, ahead int, first long, segment binary")
     segments = stored(segments.withColumn("digest", F.unhex(F.md5("segment"))), "shared-segments")
     # Of equal segments, which are repeated as a whole, one is enough for the others to be compared with.
-    times = segments.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("one"), F.count("*").alias("times"))
+    times = segments.groupBy("digest").agg(F.min(F.struct("doc_id", "first", "anchor")).alias("one"), F.count("*").alias("times"))
     times = stored(times, "distinct-segments")
-    ones = times.select("one.*").join(segments, ["doc_id", "first"])
-    stretches = ones.select("doc_id", "anchor", "ahead", "first", "segment").repartition("anchor").sortWithinPartitions(
+    ones = times.select("one.*")
+    common = sized(ones.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > anchor_segments).select("anchor"), "common-anchors")
+
+    def different(how: str) -> DataFrame:
+        """One of each set of equal segments, of the common anchors (``left_semi``) or all others (``left_anti``)."""
+        return ones.join(common, "anchor", how).select("doc_id", "first").join(segments.join(common, "anchor", how), ["doc_id", "first"])
+
+    stretches = different("left_anti").select("doc_id", "anchor", "ahead", "first", "segment").repartition("anchor").sortWithinPartitions(
         "anchor").mapInArrow(_match_segments, "doc_id long, start long, end long")
+    passages = stored(different("left_semi").select("doc_id", "first", "segment").mapInArrow(
+        _passage_digests, "doc_id long, start long, digest binary"), "common-passages")
+    again = passages.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    stretches = stretches.unionByName(passages.join(again, "digest").select(
+        "doc_id", "start", (F.col("start") + PASSAGE_BYTES).alias("end")))
     whole = segments.select("doc_id", "first", "digest", F.octet_length("segment").alias("n")).join(
         times.where("times > 1").select("digest"), "digest").select(
         "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("n")).alias("end"))

@@ -106,10 +106,11 @@ def test_close_pairs_equal_all_pairs(spark):
     assert {(r.a, r.b) for r in pairs} == want and len(pairs) == len(want)
 
 
-def test_repeated_passages_equal_brute_force(spark, odd_docs):
+@pytest.mark.parametrize("anchor_segments", [repeats.ANCHOR_SEGMENTS, 1])
+def test_repeated_passages_equal_brute_force(spark, odd_docs, anchor_segments):
     texts = {i: t.encode() for i, t in texts_of(odd_docs).items()}
     seen = collections.Counter(t[i:i + 400] for t in texts.values() for i in range(len(t) - 399))
-    got = {r.doc_id: r for r in repeats.without_repeats(odd_docs).collect()}
+    got = {r.doc_id: r for r in repeats.without_repeats(odd_docs, anchor_segments).collect()}
     for doc_id, text in texts.items():
         gone = np.zeros(len(text), bool)
         for i in range(len(text) - 399):
