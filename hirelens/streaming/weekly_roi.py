@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from hirelens.functions.columns import ratio_round, upper_channel
 from hirelens.plans.roi import priced
 from hirelens.schemas import STAGE_EVENTS
-from hirelens.sources.sinks import read_dataset, write_dataset
+from hirelens.sources.sinks import write_dataset
 from hirelens.streaming.alerts import latest_before
 from hirelens.streaming.feeds import run_to_end
 from hirelens.streaming.stage_feed import load_distinct_events
@@ -68,14 +68,15 @@ def channel_roi_weekly_stream(spark: SparkSession, events: DataFrame, candidates
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         totals = batch.join(channels, "candidate_id").select(F.date_from_unix_date("week").alias("week_start"), "channel", "n_sourced", "n_placed")
-        before = latest_before(spark, f"{base}/weeks", batch_id)
+        before, path = latest_before(spark, f"{base}/weeks", batch_id)
         if before is not None:
             totals = totals.unionByName(before)
         totals = totals.groupBy("week_start", "channel").agg(F.sum("n_sourced").alias("n_sourced"), F.sum("n_placed").alias("n_placed"))
-        write_dataset(totals, f"{base}/weeks/batch={batch_id}")
+        write_dataset(totals.withColumn("batch", F.lit(batch_id).cast("long")), path)
 
     run_to_end(corrections(distinct).writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{base}/_checkpoint_weeks"))
-    weeks = latest_before(spark, f"{base}/weeks", 2 ** 62).where("n_sourced > 0 OR n_placed > 0")
+    latest, _ = latest_before(spark, f"{base}/weeks", 1 << 62)
+    weeks = latest.where("n_sourced > 0 OR n_placed > 0")
     spend = "n_sourced * cost_per_sourced_gbp"
     return priced(weeks, costs).select("week_start", "channel", "n_sourced", "n_placed", F.expr(spend).alias("total_spend_gbp"),
                                        ratio_round(spend, "n_placed", 1, 0).alias("cost_per_hire_gbp"))
