@@ -1,55 +1,36 @@
 """Weekly sourcing spend, hires and cost per hire per channel, kept current while stage events stream in.
 
 A candidate counts once as sourced and once as placed, each in its earliest
-week. Its state holds these two weeks; when a late event makes one earlier, the
-candidate leaves the week it counted in and enters the new one, so that both
-are corrected. Each micro-batch adds its corrections to the totals of the batch
-before, which are few rows: one per week and channel.
+week. The stream's state is an aggregate of these two weeks per candidate; a late
+event makes one of them earlier. Each micro-batch counts all candidates again in
+the weeks they now have, so the weeks a candidate left and entered are both right.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirelens.functions.columns import ratio_round, upper_channel
 from hirelens.plans.roi import priced
 from hirelens.schemas import STAGE_EVENTS
-from hirelens.sources.sinks import write_dataset
-from hirelens.streaming.alerts import latest_before
+from hirelens.sources.sinks import read_dataset, write_dataset
 from hirelens.streaming.feeds import run_to_end
 from hirelens.streaming.stage_feed import load_distinct_events
 
-# Week of a candidate who has not been sourced or placed yet, in days since 1970.
-NEVER = 2 ** 31 - 1
-
 
-def moved(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Corrections to the counts of weeks after new events of one candidate."""
-    old = state.get if state.exists else (NEVER, NEVER)
-    new = old
-    for rows in batches:
-        new = (min(new[0], int(rows["sourced"].min())), min(new[1], int(rows["placed"].min())))
-    state.update(new)
-    for counts, before, now in zip(((1, 0), (0, 1)), old, new):
-        if now != before:
-            steps = [(now, 1)] + ([(before, -1)] if before != NEVER else [])
-            yield pd.DataFrame([(key[0], week, by * counts[0], by * counts[1]) for week, by in steps],
-                               columns=["candidate_id", "week", "n_sourced", "n_placed"])
+def first_weeks(events: DataFrame) -> DataFrame:
+    """Per candidate: the Mondays of the weeks in which it was first ``sourced`` and first ``placed``."""
+    week = F.date_trunc("week", "stage_date").cast("date")
+    return events.where(F.col("stage").isin("Sourced", "Placed")).groupBy("candidate_id").agg(
+        *[F.min(F.when(F.col("stage") == stage, week)).alias(stage.lower()) for stage in ("Sourced", "Placed")])
 
 
-def corrections(events: DataFrame) -> DataFrame:
-    """``(candidate_id, week, n_sourced, n_placed)`` to add to the counts, from a stream of distinct events."""
-    week = F.unix_date(F.date_trunc("week", "stage_date").cast("date"))
-    weeks = events.where(F.col("stage").isin("Sourced", "Placed")).select(
-        "candidate_id", *[F.when(F.col("stage") == stage, week).otherwise(NEVER).alias(stage.lower()) for stage in ("Sourced", "Placed")])
-    return weeks.groupBy("candidate_id").applyInPandasWithState(
-        moved, "candidate_id long, week int, n_sourced long, n_placed long", "sourced int, placed int",
-        "append", GroupStateTimeout.NoTimeout)
+def weekly_counts(weeks: DataFrame, channels: DataFrame) -> DataFrame:
+    """Candidates sourced and placed per week and channel, from their ``first_weeks``."""
+    counted = weeks.join(channels, "candidate_id").selectExpr(
+        "channel", "stack(2, sourced, 1L, 0L, placed, 0L, 1L) AS (week_start, n_sourced, n_placed)").where("week_start IS NOT NULL")
+    return counted.groupBy("week_start", "channel").agg(F.sum("n_sourced").alias("n_sourced"), F.sum("n_placed").alias("n_placed"))
 
 
 def channel_roi_weekly_stream(spark: SparkSession, events: DataFrame, candidates: DataFrame, costs: DataFrame,
@@ -58,7 +39,7 @@ def channel_roi_weekly_stream(spark: SparkSession, events: DataFrame, candidates
 
     Events are first appended once each to a table of their own, which is then
     the source of the weekly counts: a restart resumes both where they stopped,
-    and a repeated micro-batch replaces its own output.
+    and each micro-batch replaces the table of weekly counts, which is small.
     """
     base = output.rstrip("/")
     load_distinct_events(spark, events, f"{base}/events", f"{base}/_checkpoint_events")
@@ -66,17 +47,11 @@ def channel_roi_weekly_stream(spark: SparkSession, events: DataFrame, candidates
                 .option("pathGlobFilter", "*.parquet").parquet(f"{base}/events"))
     channels = candidates.select("candidate_id", upper_channel("source_channel").alias("channel"))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.join(channels, "candidate_id").select(F.date_from_unix_date("week").alias("week_start"), "channel", "n_sourced", "n_placed")
-        before, path = latest_before(spark, f"{base}/weeks", batch_id)
-        if before is not None:
-            totals = totals.unionByName(before)
-        totals = totals.groupBy("week_start", "channel").agg(F.sum("n_sourced").alias("n_sourced"), F.sum("n_placed").alias("n_placed"))
-        write_dataset(totals.withColumn("batch", F.lit(batch_id).cast("long")), path)
-
-    run_to_end(corrections(distinct).writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{base}/_checkpoint_weeks"))
-    latest, _ = latest_before(spark, f"{base}/weeks", 1 << 62)
-    weeks = latest.where("n_sourced > 0 OR n_placed > 0")
+    writer = (first_weeks(distinct).writeStream.outputMode("complete")
+              .foreachBatch(lambda weeks, _: write_dataset(weekly_counts(weeks, channels), f"{base}/weeks"))
+              .option("checkpointLocation", f"{base}/_checkpoint_first_weeks"))
+    run_to_end(writer)
+    weeks = read_dataset(spark, f"{base}/weeks")
     spend = "n_sourced * cost_per_sourced_gbp"
     return priced(weeks, costs).select("week_start", "channel", "n_sourced", "n_placed", F.expr(spend).alias("total_spend_gbp"),
                                        ratio_round(spend, "n_placed", 1, 0).alias("cost_per_hire_gbp"))

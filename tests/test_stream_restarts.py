@@ -135,6 +135,15 @@ def test_a_late_event_moves_a_candidate_to_its_earlier_week(spark, tmp_path):
     assert seen == [[("2024-03-04", 1, 0), ("2024-03-18", 0, 1)], [("2024-02-26", 1, 0), ("2024-03-18", 0, 1)]]
 
 
+def test_first_weeks_of_candidates_need_no_python(spark, capsys):
+    events = spark.sql("SELECT * FROM VALUES (1, 'Sourced', DATE'2024-03-06'), (1, 'Sourced', DATE'2024-02-28'), (1, 'Offered', DATE'2024-01-01'),"
+                       " (2, 'Placed', DATE'2024-03-04') AS t(candidate_id, stage, stage_date)")
+    weeks = weekly_roi.first_weeks(events)
+    assert sorted(tuple(map(str, r)) for r in weeks.collect()) == [("1", "2024-02-26", "None"), ("2", "None", "2024-03-04")]
+    weeks.explain()
+    assert "Pandas" not in capsys.readouterr().out
+
+
 def _as_folder(spark, source, target, table):
     """Store ``table`` as a folder of several part files and all other tables as they are."""
     os.makedirs(target)
