@@ -25,7 +25,7 @@ from hirelens.operators.cleaning import clean_candidates
 from hirelens.operators.enrich import first_assignment
 from hirelens.operators.events import placed_candidates
 from hirelens.operators.ranking import running_totals
-from hirelens.sources.sinks import stored
+from hirelens.sources.sinks import stored, work_path
 from hirelens.sources.tables import HiringTables
 from hirelens.operators.ordering import sort_small
 
@@ -138,13 +138,20 @@ def class_weighted(df: DataFrame) -> DataFrame:
 
 
 def fit_placement_model(train: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> LogisticRegressionModel:
-    """Fit the weighted, penalised logistic regression on standardised rows."""
+    """Fit the weighted, penalised logistic regression on standardised rows.
+
+    The model is returned as read back from the shared folder: a freshly fitted
+    one holds a training summary and with it the session, which can't be sent to
+    tasks once the session has observed metrics of any query.
+    """
     n = train.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
                             regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
     data = class_weighted(train).withColumn("label", F.col("placed").cast("double"))
-    return lr.fit(data)
+    path = work_path(train.sparkSession, "placement-model")
+    lr.fit(data).write().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def placement_odds_ratios(features: DataFrame) -> DataFrame:

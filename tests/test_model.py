@@ -13,9 +13,11 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hirelens import jobs
+from hirelens.plans import model as placement
 from tests.conftest import data_dir
 
 SCALES = ["sf0.01", "odd"]
@@ -163,3 +165,17 @@ def test_backtest_matches_all_pairs(spark, scale, cutoff):
             continue
         gap = part["score"][part["placed"] == 1].to_numpy()[:, None] - part["score"][part["placed"] == 0].to_numpy()
         assert got[month]["roc_auc"] == pytest.approx(((gap > 0) + (gap == 0) / 2).mean(), abs=2e-3)
+
+
+def few_rows(spark):
+    """Modelling rows of a session that has observed metrics of an earlier query."""
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    return spark.range(40).selectExpr(
+        "id AS candidate_id", "if(id % 2 = 0, 'Referral', 'Agency') AS source_channel", "double(id % 7) AS years_experience",
+        "double(id % 5) AS salary_gap", "if(id % 3 = 0, 'A', 'B') AS recruiter", "int(id % 4 = 0) AS placed")
+
+
+def test_scores_in_a_session_with_observed_metrics(spark):
+    assert placement.score_candidates(few_rows(spark)).where("probability BETWEEN 0 AND 1").count() == 40
