@@ -72,7 +72,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     left = emitted.select(key.alias("variant"), F.col("fingerprint").alias("a"))
     right = halves.select((F.col("half") * 2 + F.col("side")).alias("variant"), F.col("fingerprint").alias("b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_bits)
-    return left.join(right, "variant").where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Sizes are estimated from the stored fingerprints, without their variants, so the join could broadcast far more than it expects.
+    return left.hint("merge").join(right, "variant").where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

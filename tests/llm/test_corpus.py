@@ -106,6 +106,11 @@ def test_close_pairs_equal_all_pairs(spark):
     assert {(r.a, r.b) for r in pairs} == want and len(pairs) == len(want)
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark, capsys):
+    simhash.close_pairs(spark.range(100).withColumnRenamed("id", "fingerprint"), 3).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("anchor_segments", [repeats.ANCHOR_SEGMENTS, 1])
 def test_repeated_passages_equal_brute_force(spark, odd_docs, anchor_segments):
     texts = {i: t.encode() for i, t in texts_of(odd_docs).items()}
