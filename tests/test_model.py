@@ -179,3 +179,8 @@ def few_rows(spark):
 
 def test_scores_in_a_session_with_observed_metrics(spark):
     assert placement.score_candidates(few_rows(spark)).where("probability BETWEEN 0 AND 1").count() == 40
+
+
+def test_training_in_a_session_with_observed_metrics(spark, tmp_path):
+    metrics = {r["metric"]: r["value"] for r in placement.placement_model_training(few_rows(spark), str(tmp_path / "run")).collect()}
+    assert (metrics["n_train"], metrics["n_test"]) == (32, 8)
