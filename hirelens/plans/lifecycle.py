@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.columns import canonical_channel, month_text, pct
-from hirelens.operators.events import candidate_stage_flags, flag_name, known_stage_events
+from hirelens.operators.events import candidate_stage_flags, dealt_by, flag_name, known_stage_events
 from hirelens.operators.joins import broadcast_if_small, vacancy_dimension
 from hirelens.schemas import FUNNEL_STAGES
 from hirelens.sources.tables import HiringTables
@@ -15,20 +15,22 @@ from hirelens.operators.ordering import sort_small
 
 def candidate_journey(t: HiringTables) -> DataFrame:
     """One row per candidate: furthest funnel stage, outcome, vacancies, recruiters and days in process."""
-    ev = known_stage_events(t.stage_events)
+    ev = known_stage_events(t.stage_events).select("candidate_id", "role_id", "recruiter", "stage", "stage_date")
+    ev = dealt_by(ev, ["candidate_id"], sized_by=t.stage_events)
     order = F.create_map(*[x for i, s in enumerate(FUNNEL_STAGES, 1) for x in (F.lit(s), F.lit(i))])
     names = F.array(*[F.lit(s) for s in FUNNEL_STAGES])
-    per = ev.groupBy("candidate_id").agg(
-        F.max(F.try_element_at(order, F.col("stage"))).alias("_furthest"),
-        F.max((F.col("stage") == "Placed")).alias("placed"),
-        F.max((F.col("stage") == "Rejected")).alias("rejected"),
-        F.countDistinct("role_id").alias("n_roles"),
-        F.countDistinct("recruiter").alias("n_recruiters"),
-        F.min("stage_date").alias("first_date"),
-        F.max("stage_date").alias("last_date"))
+    # Each event once with its vacancy and once with its recruiter, so that both are counted without their pairs.
+    measures = {"_furthest": F.max, "placed": F.max, "rejected": F.max, "first_date": F.min, "last_date": F.max}
+    seen = ev.select("candidate_id", F.try_element_at(order, F.col("stage")).alias("_furthest"),
+                     (F.col("stage") == "Placed").alias("placed"), (F.col("stage") == "Rejected").alias("rejected"),
+                     F.col("stage_date").alias("first_date"), F.col("stage_date").alias("last_date"),
+                     F.expr("stack(2, role_id, NULL, NULL, recruiter) AS (role_id, recruiter)"))
+    for keys, counts in ((["candidate_id", "role_id", "recruiter"], []),
+                         (["candidate_id"], [F.count("role_id").alias("n_roles"), F.count("recruiter").alias("n_recruiters")])):
+        seen = seen.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in measures.items()], *counts)
     furthest = F.when(F.col("_furthest").isNull(), F.lit(None).cast("string")).otherwise(
         F.element_at(names, F.col("_furthest")))
-    return per.select("candidate_id", furthest.alias("furthest_stage"), "placed", "rejected", "n_roles",
+    return seen.select("candidate_id", furthest.alias("furthest_stage"), "placed", "rejected", "n_roles",
                       "n_recruiters", "first_date", "last_date",
                       F.datediff("last_date", "first_date").cast("long").alias("days_in_process"))
 
