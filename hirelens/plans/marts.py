@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.columns import pct, ratio_round, sentence_case, stage_order, strip_white
-from hirelens.operators.events import count_name, distinct_events
+from hirelens.operators.events import count_name, dealt_by, distinct_events
 from hirelens.operators.joins import broadcast_if_small
 from hirelens.schemas import CANDIDATE_COLUMNS, EVENT_COLUMNS, FUNNEL_STAGES
 from hirelens.sources.tables import HiringTables
@@ -104,8 +104,8 @@ def mart_recruiters(t: HiringTables, ordered: bool = True) -> DataFrame:
     earliest Sourced to the latest Placed event, then averaged per recruiter.
     """
     ev = t.stage_events
-    per_cand = (ev.select("recruiter", "candidate_id", "stage_id", "stage").distinct()
-                .groupBy("recruiter", "candidate_id")
+    dealt = dealt_by(ev.select("recruiter", "candidate_id", "stage_id", "stage"), ["recruiter", "candidate_id"], sized_by=ev)
+    per_cand = (dealt.distinct().groupBy("recruiter", "candidate_id")
                 .agg(*[F.count_if(F.col("stage") == s).alias(count_name(s))
                        for s in ("Placed", "Screened", "Interviewed")]))
     counts = per_cand.groupBy("recruiter").agg(

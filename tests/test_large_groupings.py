@@ -19,3 +19,13 @@ def test_candidate_journey_uses_tasks_by_number_of_events(spark, monkeypatch, sc
     journey = jobs.candidate_journey(spark, folder)
     assert journey.rdd.getNumPartitions() >= 20
     assert_same_rows(journey, folder, oracle_queries()["candidate_journey"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_recruiter_mart_uses_tasks_by_number_of_events(spark, monkeypatch, capsys, scale):
+    folder = data_dir(scale)
+    monkeypatch.setattr(events, "EVENTS_PER_TASK", spark.read.parquet(f"{folder}/stage_events.parquet").count() // 20)
+    mart = jobs.mart_recruiters(spark, folder)
+    mart.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same_rows(mart, folder, oracle_queries()["mart_recruiters"])
