@@ -23,13 +23,14 @@ DISCOUNT = 4.0
 SLOPE = 5.0
 # The threshold is no lower: an expression is toxic only if it is e times likelier there.
 LEAST_RATIO = 1.0
-SLICE_BYTES = 1 << 20
+# Bytes of text that are hashed at once; bounds memory only.
+SLICE_BYTES = 1 << 18
 # Near copies agree on their smallest word-pair hash under each of this many hash functions.
 MINIMA = 4
 # Far apart in all bits, so that the hash functions are independent.
 STEP = 0x9E3779B97F4A7C15
-# Word pairs that a task gathers before it passes on the distinct ones.
-PAIRS_HELD = 1 << 21
+# Word pairs that a task gathers before it passes on the distinct ones; bounds memory only.
+PAIRS_HELD = 1 << 19
 # Bits of a pair's hash that are shuffled: of n distinct pairs, one in 2**40 / n is taken for another.
 PAIR_BITS = 40
 
@@ -120,6 +121,28 @@ def _contexts(sample: DataFrame) -> DataFrame:
                                                F.sum(1 - F.col("label")).cast("double").alias("ordinary"))
 
 
+def _word_pairs(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every pair of a word and its predecessor as one long, as ``_shared_contexts`` describes; some repeat."""
+    spare = np.uint64(64 - PAIR_BITS)
+    held, size = [], 0
+    for batch in batches:
+        for _, texts in text_slices(batch.column(0), SLICE_BYTES):
+            words, first = word_hashes(texts)
+            before = np.append(np.uint64(0), words)[:-1]
+            before[first[:-1][np.diff(first) > 0]] = 0
+            place = np.searchsorted(known, words)
+            found = (np.append(known, np.uint64(0))[place] == words) & (place < len(known))
+            of_known = place.astype(np.uint64) << np.uint64(PAIR_BITS) | mixed_bits(before) >> spare
+            of_other = mixed_bits(before * np.uint64(3) + words) >> spare | np.uint64(1 << 63)
+            held.append(np.unique(np.where(found, of_known, of_other)))
+            size += len(held[-1])
+            if size >= PAIRS_HELD:
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(held)).view(np.int64))], ["pair"])
+                held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(held)).view(np.int64))], ["pair"])
+
+
 def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
     """Number of distinct predecessors in all of ``docs``: of each of the sorted ``known`` word hashes, and of all words together.
 
@@ -129,29 +152,8 @@ def _shared_contexts(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, in
     of all others only the total matters, which a sketch gives (to about 1%) as
     the pairs pass by, without a shuffle.
     """
-    spare = np.uint64(64 - PAIR_BITS)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for _, texts in text_slices(batch.column(0), SLICE_BYTES):
-                words, first = word_hashes(texts)
-                before = np.append(np.uint64(0), words)[:-1]
-                before[first[:-1][np.diff(first) > 0]] = 0
-                place = np.searchsorted(known, words)
-                found = (np.append(known, np.uint64(0))[place] == words) & (place < len(known))
-                of_known = place.astype(np.uint64) << np.uint64(PAIR_BITS) | mixed_bits(before) >> spare
-                of_other = mixed_bits(before * np.uint64(3) + words) >> spare | np.uint64(1 << 63)
-                held.append(np.unique(np.where(found, of_known, of_other)))
-                size += len(held[-1])
-                if size >= PAIRS_HELD:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(held)).view(np.int64))], ["pair"])
-                    held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(held)).view(np.int64))], ["pair"])
-
     others = Observation()
-    seen = docs.select("text").mapInArrow(pairs, "pair long").observe(
+    seen = docs.select("text").mapInArrow(lambda batches: _word_pairs(batches, known), "pair long").observe(
         others, F.approx_count_distinct(F.when(F.col("pair") < 0, F.col("pair")), 0.01).alias("pairs"))
     rows = seen.where("pair >= 0").distinct().groupBy(F.shiftright("pair", PAIR_BITS).alias("place")).count().toPandas()
     counts = np.zeros(len(known), np.int64)

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from binascii import crc32
 
 import numpy as np
@@ -212,6 +213,20 @@ def test_shared_word_contexts_come_from_all_documents(spark):
     assert total == pytest.approx(len(pairs), rel=0.03)
 
 
+def test_word_pairs_are_passed_on_in_little_memory():
+    letters = np.random.default_rng(1).integers(97, 123, (1000, 1500, 7), np.uint8)
+    letters[:, :, 6] = 32
+    texts = toxicity.pa.array([t.tobytes().decode() for t in letters])
+    batches = [toxicity.pa.RecordBatch.from_arrays([texts.slice(i, 100)], ["text"]) for i in range(0, 1000, 100)]
+    known = np.zeros(0, np.uint64)
+    tracemalloc.start()
+    rows = sum(len(batch) for batch in toxicity._word_pairs(iter(batches), known))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows >= 1_499_000
+    assert peak < 50e6
+
+
 def test_classifiers_on_held_out_documents(spark):
     labels = read_table(spark, data_dir("sf0.1"), "labels").toPandas()
     for found, label, least in ((toxicity.document_toxicity, "toxic", 0.95), (quality.document_quality, "quality", 0.97)):
