channel_roi_weekly_stream: don't count the rows of streaming state

Symptom: the stream took 971 CPU seconds a GB, most of them in the stage that keeps one state row per event.
Evidence: over 3.5 million events that stage used 45 of about 68 seconds of Java CPU; RocksDB looked up every key once more before each write, only to keep a total of rows that nothing reads.
Fix: the session settings turn that total off; what the state holds and the results stay the same, and checkpoints begun with the total go on without it.
Effect: at 1 GB of input CPU 1562 -> 1481 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7904 -> 5164 s, shuffle 11.28 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 5.31 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1706 -> 1319 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 # Settings every job expects: UTC session time, adaptive execution with
 # partition coalescing and skew-join splitting, batches to Python that stay
 # small where rows hold long texts, and streaming state that may outgrow memory.
+# Its rows aren't counted, as that looks up each key once more before it is written.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

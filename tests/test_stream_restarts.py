@@ -144,6 +144,21 @@ def test_first_weeks_of_candidates_need_no_python(spark, capsys):
     assert "Pandas" not in capsys.readouterr().out
 
 
+def test_state_written_with_row_counts_is_continued_without_them(spark, tmp_path):
+    counts, folder = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", data_dir("sf0.001")
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    os.makedirs(feed)
+    parts = feed_parts(f"{folder}/stage_events.parquet", ["recorded_at", "stage_id"])
+    for batch, first, counted in ((parts[:2], 0, "true"), (parts[2:], 2, None)):
+        deliver(batch, feed, "stage_events", first)
+        events = feeds.stage_event_stream(spark, feed, glob="stage_events_*.parquet")
+        if counted:
+            spark.conf.set(counts, counted)
+        result = stage_feed.weekly_funnel_stream(spark, events, out)
+    assert spark.conf.get(counts) == "false"
+    assert_same_rows(result, folder, SQL["weekly_funnel_stream"])
+
+
 def _as_folder(spark, source, target, table):
     """Store ``table`` as a folder of several part files and all other tables as they are."""
     os.makedirs(target)
