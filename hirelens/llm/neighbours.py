op5_nearest_neighbours: score queries in blocks, find prefixes by halving

Symptom: the search for the 20 nearest vectors took 1353 CPU seconds a GB, over half of them in Python.
Evidence: for every query the search copied nearly all vectors of its shard (8547 vectors, 855 queries: about 2 of 2.4 seconds), and tried prefixes of the hash strings bit by bit from 64 down (0.4 seconds).
Fix: one matrix product scores a block of queries against the shard; rows within its rounding error of the k-th best are then scored as before, so ids, order and scores stay equal to the last bit. The prefix length is found by halving.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 358 -> 278 s, shuffle 0.20 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 7624 -> 2329 s, shuffle 10.77 -> 10.39 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.39 GB, longest task 66 -> 17 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 0.6 GB of input CPU 313 -> 244 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -14,6 +14,8 @@ from hirelens.llm.tables import read_table, stored
 TREES = 16
 HASH_BITS = 64
 SEED = 7
+# Per prefix length, the bits of a hash after the prefix.
+REST = np.array([(1 << (HASH_BITS - prefix)) - 1 for prefix in range(HASH_BITS + 1)], np.uint64)
 # Candidates (counted once per tree) at which a search stops ascending, as a share of the shard.
 CANDIDATE_SHARE = 1.5
 # Rows of one search task: a forest over this many vectors serves this many queries.
@@ -34,37 +36,46 @@ class PrefixForest:
     def _hashes(self, vectors: np.ndarray) -> np.ndarray:
         return np.stack([np.packbits(vectors @ p > 0, axis=1).view(">u8")[:, 0].astype(np.uint64) for p in self.planes])
 
+    def _below(self, hashes: np.ndarray, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per tree and query, where the sorted rows that share the query's first ``prefix`` bits start and end."""
+        rest = REST[prefix]
+        return (np.stack([np.searchsorted(s, h & ~rest, "left") for s, h in zip(self.sorted, hashes)]),
+                np.stack([np.searchsorted(s, h | rest, "right") for s, h in zip(self.sorted, hashes)]))
+
     def _ranges(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per query and tree, the sorted rows that share the longest prefix at which enough candidates meet.
 
-        The descent finds the longest shared prefix in every tree; then all
-        trees shorten their prefixes together, bit by bit, until the rows below
-        them suffice.
+        All trees use the same prefix length. A shorter prefix never has fewer
+        rows below it, so the length is found by halving; no bits, and so all
+        rows, always suffice.
         """
         enough = CANDIDATE_SHARE * len(self.vectors)
-        low, high = np.zeros(hashes.shape, np.int64), np.full(hashes.shape, len(self.vectors))
-        open_ = np.arange(hashes.shape[1])
-        for prefix in range(HASH_BITS, 0, -1):
-            rest = np.uint64((1 << (HASH_BITS - prefix)) - 1)
-            own = hashes[:, open_]
-            starts = np.stack([np.searchsorted(s, h & ~rest, "left") for s, h in zip(self.sorted, own)])
-            ends = np.stack([np.searchsorted(s, h | rest, "right") for s, h in zip(self.sorted, own)])
-            done = (ends - starts).sum(axis=0) >= enough
-            low[:, open_[done]], high[:, open_[done]] = starts[:, done], ends[:, done]
-            open_ = open_[~done]
-            if not len(open_):
-                break
-        return low, high
+        suffices, fails = np.zeros(hashes.shape[1], np.int64), np.full(hashes.shape[1], HASH_BITS + 1)
+        while (fails - suffices > 1).any():
+            prefix = (suffices + fails) // 2
+            starts, ends = self._below(hashes, prefix)
+            met = (ends - starts).sum(axis=0) >= enough
+            suffices, fails = np.where(met, prefix, suffices), np.where(met, fails, prefix)
+        return self._below(hashes, suffices)
 
     def search(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per query, the ``k`` candidates with the largest inner product (ties: the first rows) and the products."""
         low, high = self._ranges(self._hashes(queries))
+        longest = np.linalg.norm(self.vectors, axis=1).max()
+        at_once = max(1, queries.shape[1] // 2)  # then the products of two such blocks take no more memory than the vectors
         found = []
         for i, query in enumerate(queries):
+            if i % at_once == 0:
+                products = queries[i:i + at_once] @ self.vectors.T
             met = np.zeros(len(self.vectors), bool)
             for order, start, end in zip(self.order, low[:, i], high[:, i]):
                 met[order[start:end]] = True
             rows = np.flatnonzero(met)
+            if len(rows) > k:
+                # The matrix product rounds otherwise than a single sum, so all within its error of the k-th are scored again.
+                rough = products[i % at_once][rows]
+                error = 4 * len(query) * np.finfo(float).eps * longest * np.linalg.norm(query) + np.finfo(float).tiny
+                rows = rows[~(rough < np.partition(rough, -k)[-k] - error)]
             scores = np.einsum("ij,j->i", self.vectors[rows], query)
             if len(rows) > k:
                 near = scores >= np.partition(scores, -k)[-k]

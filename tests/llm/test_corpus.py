@@ -192,6 +192,28 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert len(copies) > 5 and copies == list(range(100, 100 + len(copies)))
 
 
+@np.errstate(over="ignore", invalid="ignore")
+def test_forest_search_equals_scoring_each_candidate_alone(monkeypatch):
+    rng, lookups, find = np.random.RandomState(5), [], np.searchsorted
+    parts = rng.standard_normal((40, 16))
+    # The same components in other orders: with a query of equal components their products differ by rounding only.
+    near_ties = np.concatenate([rng.permutation(p)[None] for p in parts for _ in range(30)])
+    for vectors in (near_ties, rng.randint(-2, 3, (900, 16)).astype(float) + 0.5, near_ties[:5], near_ties * 1e200):
+        queries = np.concatenate([np.full((1, 16), 0.1), vectors[::20]])
+        forest = neighbours.PrefixForest(vectors)
+        monkeypatch.setattr(np, "searchsorted", lambda *a: lookups.append(a) or find(*a))
+        low, high = forest._ranges(forest._hashes(queries))
+        monkeypatch.undo()
+        for i, (rows, scores) in enumerate(forest.search(queries, 21)):
+            met = np.unique(np.concatenate([o[a:b] for o, a, b in zip(forest.order, low[:, i], high[:, i])]))
+            alone = np.einsum("ij,j->i", vectors[met], queries[i])
+            if np.isfinite(alone).all():
+                best = np.lexsort((met, -alone))[:21]
+                assert np.array_equal(rows, met[best]) and np.array_equal(scores, alone[best])
+    # The prefix length is halved down, not tried bit by bit.
+    assert len(lookups) <= 4 * 2 * neighbours.TREES * 8
+
+
 def test_only_near_copies_are_merged_for_training(spark):
     texts = ["same phrase " + prose(i, 4) for i in range(40)] + [prose(50, 300)] * 3
     sample = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, label int")
