op5_nearest_neighbours: group equal vectors with fewer shuffles and cheaper sorts

Symptom: with the search itself made cheaper, Java took most of the time, 690 of 961 CPU seconds a GB.
Evidence: sorting 51282 vectors to find equal ones took longer than reading them, as each comparison rebuilt both arrays to even out negative zeros; grouping after the window shuffled all vectors again, and so did finding the queries among them.
Fix: sorts go by a hash of the vector first and compare vectors only where it is equal; a second window over the same keys takes the place of the grouping; queries are filtered before copies are dropped. Results are the same, also for repeated rows, null ids and negative zeros.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 358 -> 278 s, shuffle 0.20 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 7624 -> 2329 s, shuffle 10.77 -> 10.39 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.39 GB, longest task 66 -> 17 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 0.6 GB of input CPU 313 -> 244 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -122,13 +122,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """
     rows = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(_usable(F.col("embedding")))
     length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.where(F.size("embedding") == (length["n"] if length else 0)).dropDuplicates(["vec_id", "embedding"])
-    first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    sets = rows.withColumn("nth", first).where(F.col("nth") <= k + 1).groupBy("embedding").agg(
-        F.sort_array(F.collect_list("vec_id")).alias("ids"), F.min("vec_id").alias("least_id"))
+    rows = rows.where(F.size("embedding") == (length["n"] if length else 0))
+
+    def distinct(some: DataFrame) -> DataFrame:
+        # Sorts compare vectors only where their codes are equal.
+        return some.select("vec_id", "embedding").distinct().withColumn("code", F.xxhash64("embedding"))
+
+    by_id = Window.partitionBy("code", "embedding").orderBy("vec_id")
+    kept = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both windows use one shuffle; a grouping by vector in place of the second would add another.
+    sets = distinct(rows).withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= k + 1).select(
+        "code", "embedding", "nth", F.collect_list("vec_id").over(kept).alias("ids"), F.min("vec_id").over(kept).alias("least_id")).where("nth = 1")
     # Distinct vectors can share their least id only if an id has several vectors.
-    sets = stored(sets.select(F.xxhash64("least_id", "embedding").alias("set_id"), "least_id", "ids", "embedding"), "vector-sets")
-    queries = rows.where("is_query").select("vec_id", "embedding").join(sets.select("set_id", "embedding"), "embedding").select(
+    sets = stored(sets.select(F.xxhash64("least_id", "embedding").alias("set_id"), "least_id", "ids", "code", "embedding"), "vector-sets")
+    queries = distinct(rows.where("is_query")).join(sets.select("set_id", "code", "embedding"), ["code", "embedding"]).select(
         F.col("vec_id").alias("query_id"), F.col("set_id").alias("query_set"))
     queries = stored(queries, "vector-queries")
     asked = sets.join(queries.select(F.col("query_set").alias("set_id")).distinct(), "set_id", "left_semi").select(

@@ -192,6 +192,22 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert len(copies) > 5 and copies == list(range(100, 100 + len(copies)))
 
 
+def test_equal_vectors_are_found_once_with_two_shuffles(spark, monkeypatch):
+    # Made-up rows: copies under other ids, one also with negative zeros, a row that comes twice and ids that are null.
+    rows = [(0, [1.0, 0.0]), (1, [1.0, -0.0]), (1, [1.0, -0.0]), (None, [1.0, 0.0]), (2, [0.0, 1.0]), (None, [0.5, 0.5]), (3, [2.0, 0.0])]
+    table, plans = spark.createDataFrame(rows, "vec_id long, embedding array<double>"), {}
+    stored = neighbours.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(neighbours, "stored", noted)
+    got = neighbours.nearest(table, neighbours.F.col("vec_id") < 2, 2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == [(0, 1, 3, 2.0), (0, 2, 1, 1.0), (1, 1, 3, 2.0), (1, 2, 0, 1.0)]
+    assert plans["vector-sets"].count("Exchange hashpartitioning") == 2
+
+
 @np.errstate(over="ignore", invalid="ignore")
 def test_forest_search_equals_scoring_each_candidate_alone(monkeypatch):
     rng, lookups, find = np.random.RandomState(5), [], np.searchsorted
